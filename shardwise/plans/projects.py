@@ -309,3 +309,39 @@ def parallel_append(spark: SparkSession, data_dir: str) -> DataFrame:
         [(before["row_count"], n_appended, after["rows_after"], after["distinct_ids_after"], after["max_id_after"])],
         "rows_before BIGINT, appended BIGINT, rows_after BIGINT, distinct_ids_after BIGINT, max_id_after BIGINT",
     )
+
+
+# Reference SQL (DuckDB) over the same tables, registered as views under their names.
+COUNT_MIN_MAX_SQL = "SELECT count(*)::BIGINT AS row_count, min(id) AS min_id, max(id) AS max_id FROM projects"
+
+FILTER_LIKE_SQL = "SELECT id, name FROM projects WHERE name ILIKE 'ka%'"
+
+FIND_MANAGER_SQL = "SELECT id, manager FROM projects WHERE lower(rtrim(manager, ' ')) = 'tavrinel'"
+
+UPDATE_WHERE_SQL = """
+SELECT id, name, website,
+       CASE WHEN lower(rtrim(manager, ' ')) = 'tavrinel' THEN 'Orvane' ELSE manager END AS manager
+FROM projects
+"""
+
+READ_PARTITIONS_SQL = """
+WITH p AS (
+  SELECT CASE WHEN id < 24 THEN 0 WHEN id < 38 THEN 1 WHEN id < 52 THEN 2 WHEN id < 66 THEN 3 ELSE 4 END AS part_index, id
+  FROM projects)
+SELECT r.part_index::INT AS part_index, count(p.id)::BIGINT AS row_count, min(p.id) AS min_id, max(p.id) AS max_id
+FROM range(5) r(part_index) LEFT JOIN p USING (part_index)
+GROUP BY r.part_index
+"""
+
+TABLE_SCAN_SQL = "SELECT id, name, website, manager FROM projects"
+
+PROJECT_SQL = "SELECT name, website, manager FROM projects"
+
+DESCRIBE_SQL = """
+SELECT * FROM (VALUES
+  (1, 'id', 'bigint', (SELECT count(*) FILTER (WHERE id IS NULL) FROM projects)::BIGINT, NULL::INT),
+  (2, 'name', 'string', (SELECT count(*) FILTER (WHERE name IS NULL) FROM projects)::BIGINT, (SELECT max(length(name)) FROM projects)::INT),
+  (3, 'website', 'string', (SELECT count(*) FILTER (WHERE website IS NULL) FROM projects)::BIGINT, (SELECT max(length(website)) FROM projects)::INT),
+  (4, 'manager', 'string', (SELECT count(*) FILTER (WHERE manager IS NULL) FROM projects)::BIGINT, (SELECT max(length(manager)) FROM projects)::INT)
+) t(position, column_name, data_type, null_count, max_chars)
+"""
