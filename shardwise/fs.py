@@ -60,3 +60,21 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     _, d = _fs_and_path(spark, dst)
     if not fs.rename(s, d):
         raise RuntimeError(f"could not rename {src} to {dst}")
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short digest of the files under ``paths`` (names, sizes, modification times), used to
+    reuse a layout derived from them only while they are unchanged."""
+    import hashlib
+
+    h = hashlib.sha1()
+    for p in paths:
+        fs, hpath = _fs_and_path(spark, p)
+        it = fs.listFiles(hpath, True)
+        entries = []
+        while it.hasNext():
+            st = it.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+        for e in sorted(entries):
+            h.update(e.encode())
+    return h.hexdigest()[:16]
