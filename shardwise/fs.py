@@ -78,3 +78,8 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
         for e in sorted(entries):
             h.update(e.encode())
     return h.hexdigest()[:16]
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
