@@ -55,15 +55,22 @@ def range_partition_index(col: Column, lower: int, upper: int, partitions: int)
     return F.when(col.isNull(), F.lit(0)).otherwise(expr).cast("int")
 
 
-def read_ranges(df: DataFrame, column: str, lower: int, upper: int, partitions: int) -> DataFrame:
-    """Read a Parquet table as a JDBC range read would: one range query per partition.
+def read_ranges(
+    df: DataFrame, column: str, lower: int, upper: int, partitions: int, exact: bool = True
+) -> DataFrame:
+    """Read a Parquet table as a JDBC range read would: one range per partition.
 
-    Each range is its own scan with the range pushed into the Parquet reader (row groups
-    outside it are skipped by their statistics) and runs as one task, so partition ``i``
-    holds exactly range ``i``. No shuffle; the bounds shape the ranges and never filter.
+    With ``exact`` (the JDBC layout) the table is scanned once and every row is sent to the
+    partition of its range, so partition ``i`` holds exactly range ``i``; the bounds shape the
+    ranges and never filter. Without ``exact`` each range is its own scan with the range
+    pushed into the Parquet reader (row groups outside it are skipped by their statistics) and
+    the scans are concatenated: no shuffle, and a large range is read by several tasks.
     """
-    parts = [df.filter(cond).coalesce(1) for cond in range_conditions(F.col(column), lower, upper, partitions)]
-    return reduce(DataFrame.union, parts)
+    conds = range_conditions(F.col(column), lower, upper, partitions)
+    if exact:
+        index = range_partition_index(F.col(column), lower, upper, partitions)
+        return df.repartitionById(len(conds), index)
+    return reduce(DataFrame.union, [df.filter(cond) for cond in conds])
 
 
 def with_writers(df: DataFrame, writers: int | None, layout: str = "repartition") -> DataFrame:
