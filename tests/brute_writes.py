@@ -65,12 +65,14 @@ def apply(base_rows, request_rows, keep=lambda r: True):
         if keep(r):
             reqs.append(r)
     used = [i for i in docs] + [r["doc_id"] for r in reqs if r["doc_id"] is not None]
-    id_base = max(used, default=0)
+    top = max(used, default=0)
     first = reqs[0]["req_id"] if reqs else 0
+    # Ids for documents inserted without one: a reserved range, else above every id in use.
+    id_base, first = (2**62, 0) if top < 2**62 else (top, first - 1)
     for r in reqs:
         op, req = r["op"], r["req_id"]
         if op in ("insert", "save"):
-            did = r["doc_id"] if r["doc_id"] is not None else id_base + req - first + 1
+            did = r["doc_id"] if r["doc_id"] is not None else id_base + req - first
             if op == "insert":
                 if did not in docs:
                     docs[did] = (req, r["body"])
