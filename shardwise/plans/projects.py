@@ -183,7 +183,7 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     rows.filter(~F.col("__too_long")).select("id", *rel.PAYLOAD).write.insertInto(f"{db}.projects")
     rows.unpersist()
     described = spark.sql(f"DESCRIBE TABLE {db}.projects").collect()
-    nullable = {c.name: c.nullable for c in spark.catalog.listColumns("projects", db)}
+    nullable = {c.name: c.nullable for c in spark.catalog.listColumns(f"{db}.projects")}
     out = []
     for i, r in enumerate(x for x in described if x.col_name and not x.col_name.startswith("#")):
         out.append((i + 1, r.col_name, r.data_type, bool(nullable.get(r.col_name, True)) and r.col_name != "id"))
