@@ -151,3 +151,15 @@ def repeated_text(df: DataFrame) -> DataFrame:
 def shared_ids(df: DataFrame) -> DataFrame:
     """``_id`` values held by more than one row."""
     return df.groupBy("_id").agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1").select("_id")
+
+
+def generate(spark, start: int, end: int, counter: str, constants: dict | None = None, first_id: int = 1) -> DataFrame:
+    """Bulk-create documents from a counter: one document per value in ``[start, end)`` holding
+    ``{counter: value, **constants}``, with ``_id`` and ``_seq`` numbered from ``first_id`` in
+    counter order. Generated on the executors from ``spark.range``; nothing passes the driver."""
+    constants = constants or {}
+    fields = [F.col("id").alias(counter)] + [F.lit(v).alias(k) for k, v in constants.items()]
+    seq = (F.col("id") - F.lit(start) + F.lit(first_id)).alias("_seq")
+    return spark.range(start, end).select(
+        (F.col("id") - F.lit(start) + F.lit(first_id)).alias("_id"), seq, F.to_json(F.struct(*fields)).alias("doc")
+    )

@@ -352,3 +352,35 @@ WITH t AS (
 b AS (SELECT _id, rank() OVER (ORDER BY cls, num, txt) - 1 AS below, count(*) OVER () AS n FROM t)
 SELECT _id, CASE WHEN 3 * below < n THEN 'shard-a' WHEN 3 * below < 2 * n THEN 'shard-b' ELSE 'shard-c' END AS shard FROM b
 """
+
+
+def chunk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a balancer run, the documents and bytes that must travel between shards.
+
+    The balancer's new chunk map is applied to the collection: every document is routed under
+    the old and the new map, the collection is written laid out by its new shard, and one row per
+    (from_shard, to_shard) reports the moved chunks, documents and bytes."""
+    work = run_dir(spark, "things_chunk_migration")
+    chunks = _chunks(spark, data_dir)
+    table = read_table(spark, data_dir, "chunks").filter(F.col("ns") == NS)
+    moved = {
+        r["chunk_id"]: r["shard_after"]
+        for r in table.groupBy("ns").applyInPandas(_balance_one_collection, BALANCE_SCHEMA).collect()
+    }
+    after = [S.Chunk(c.chunk_id, c.min_key, c.max_key, moved.get(c.chunk_id, c.shard)) for c in chunks]
+    routed = _routed(spark, data_dir, chunks).withColumnRenamed("shard", "from_shard")
+    to_shard = F.element_at(F.array(*[F.lit(c.shard) for c in after]), F.array_position(
+        F.array(*[F.lit(c.chunk_id) for c in after]), F.col("chunk_id")).cast("int"))
+    laid = routed.withColumn("to_shard", to_shard)
+    laid.select("_id", "_seq", "doc", "chunk_id", F.col("to_shard").alias("shard")).write.partitionBy("shard").parquet(
+        f"{work}/things"
+    )
+    laid = spark.read.parquet(f"{work}/things").join(
+        spark.createDataFrame([(c.chunk_id, c.shard) for c in chunks], "chunk_id INT, from_shard STRING"), "chunk_id"
+    )
+    movers = laid.filter(F.col("from_shard") != F.col("shard"))
+    return movers.groupBy("from_shard", F.col("shard").alias("to_shard")).agg(
+        F.count_distinct("chunk_id").cast("int").alias("chunks"),
+        F.count(F.lit(1)).alias("docs"),
+        F.sum(F.octet_length("doc")).cast("long").alias("data_bytes"),
+    )

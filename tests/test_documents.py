@@ -80,3 +80,11 @@ def test_document_equality(spark):
     c = spark.createDataFrame([(i, i, b) for i, _, b, _ in pairs], "_id BIGINT, _seq BIGINT, doc STRING")
     got = {r["_id"]: r["status"] for r in R.diff(p, c).collect()}
     assert got == {i: s for i, _, _, s in pairs}
+
+
+def test_generate_counts_and_constant_fields(spark):
+    docs = D.generate(spark, 100000, 300001, "empno", {"ename": "test", "sa1": 1000})
+    assert docs.count() == 200001
+    first = docs.orderBy("_seq").first()
+    assert (first["_id"], first["_seq"], json.loads(first["doc"])) == (1, 1, {"empno": 100000, "ename": "test", "sa1": 1000})
+    assert docs.agg(F.max("_id")).first()[0] == 200001

@@ -129,3 +129,15 @@ def test_distinct_estimate_within_five_percent(spark, sf001):
     exact = len({k for k in _keys(sf001) if math.isfinite(k)})
     est = things.empno_distinct_approx(spark, sf001).first()["distinct_empno"]
     assert abs(est - exact) <= 0.05 * exact
+
+
+def test_chunk_migration_moves_whole_chunks(spark, sf001):
+    moves = {r["chunk_id"]: (r["shard_before"], r["shard_after"]) for r in things.balancer_chunk_moves(spark, sf001).collect()}
+    sizes = {r["chunk_id"]: (r["docs"], r["data_bytes"]) for r in things.chunk_sizes_jumbo(spark, sf001).collect()}
+    want = {}
+    for cid, (a, b) in moves.items():
+        if a != b:
+            d, n = want.get((a, b), (0, 0))
+            want[(a, b)] = (d + sizes[cid][0], n + sizes[cid][1])
+    got = {(r["from_shard"], r["to_shard"]): (r["docs"], r["data_bytes"]) for r in things.chunk_migration(spark, sf001).collect()}
+    assert got == want
