@@ -10,7 +10,6 @@ folder first, so both passes see the same partitions even if tasks are retried.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T

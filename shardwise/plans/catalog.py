@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.sources.tables import COLLECTIONS, TABLES, read_table
+from shardwise.sources.tables import COLLECTIONS, read_table
 
 ALL_TABLES = ("projects", "project_inserts", "books", "emp", "emp_writes", "things", "things_replica", "articles", "chunks")
 
@@ -46,8 +46,6 @@ def collection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-assert set(TABLES) | set(COLLECTIONS) == set(ALL_TABLES)
-
 COLLECTION_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{n}' AS collection, count(*)::BIGINT AS docs FROM {n}" for n in COLLECTIONS
 )

@@ -4,7 +4,6 @@ end with an ``availableNow`` trigger, and its result read back from the versione
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shardwise.operators import sharding as S
 from shardwise.operators.writes import typed_emp

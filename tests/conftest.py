@@ -32,7 +32,7 @@ def sf0001(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
-    return os.path.join(os.path.dirname(data_root.rstrip("/")), "odd") if not os.path.isdir(f"{data_root}/odd") else f"{data_root}/odd"
+    return f"{data_root}/odd"
 
 
 @pytest.fixture(scope="session")
