@@ -119,7 +119,6 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "_id",
             "_seq",
-            "doc",
             F.col("doc").rlike(r"^\s*$").alias("empty"),
             (~F.col("doc").rlike(r"^\s*$") & parsed_any.isNull()).alias("unparseable"),
             (parsed_any.isNotNull() & obj.isNull()).alias("not_object"),
@@ -130,10 +129,11 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         )
     )
+    # Only the narrow flags are written; the side output names offending rows by _id and _seq.
     flagged.write.parquet(f"{work}/flagged")
     flagged = spark.read.parquet(f"{work}/flagged")
     rules = F.filter(F.array(*[F.when(F.col(r), F.lit(r)) for r in VALIDATION_RULES]), lambda x: x.isNotNull())
-    flagged.select("_id", "_seq", "doc", F.explode(rules).alias("rule")).write.parquet(f"{work}/offenders")
+    flagged.select("_id", "_seq", F.explode(rules).alias("rule")).write.parquet(f"{work}/offenders")
     row = flagged.agg(*[F.count_if(F.col(r)).alias(r) for r in VALIDATION_RULES])
     return row.select(
         F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).cast("long").alias("violations")) for r in VALIDATION_RULES]))
@@ -181,3 +181,23 @@ GROUP BY ALL
 """
 
 SCAN_SQL = "SELECT _id, _seq, doc FROM books"
+
+VALIDATE_SQL = """
+WITH f AS (
+  SELECT _id, _seq, doc,
+         regexp_full_match(doc, '\\s*') AS empty,
+         json_valid(doc) AS ok,
+         CASE WHEN json_valid(doc) THEN json_type(doc) END AS t,
+         CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' THEN json_type(doc, '$.price') END AS pt
+  FROM books),
+d AS (SELECT _id FROM books GROUP BY _id HAVING count(*) > 1),
+r AS (SELECT doc, min(_seq) AS first_seq FROM books GROUP BY doc)
+SELECT * FROM (VALUES
+  ('empty', (SELECT count(*) FROM f WHERE empty)::BIGINT),
+  ('unparseable', (SELECT count(*) FROM f WHERE NOT empty AND NOT ok)::BIGINT),
+  ('not_object', (SELECT count(*) FROM f WHERE ok AND t <> 'OBJECT')::BIGINT),
+  ('duplicate_id', (SELECT count(*) FROM books WHERE _id IN (SELECT _id FROM d))::BIGINT),
+  ('duplicate_doc', (SELECT count(*) FROM books b JOIN r USING (doc) WHERE b._seq > r.first_seq)::BIGINT),
+  ('price_not_number', (SELECT count(*) FROM f WHERE pt IS NOT NULL AND pt NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE'))::BIGINT)
+) v(rule, violations)
+"""

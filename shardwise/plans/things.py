@@ -161,7 +161,7 @@ def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ranked = running_totals(per_key, [F.col("cls"), F.col("num"), F.col("txt")], {"upto": F.col("c")})
     ranked = ranked.withColumn("below", F.col("upto") - F.col("c"))
-    total = docs.count()
+    total = int(ranked.agg(F.coalesce(F.max("upto"), F.lit(0))).first()[0])
     bounds = []
     for part in (1, 2):
         first = (
