@@ -83,3 +83,11 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the entries directly in ``folder``."""
+    fs, hpath = _fs_and_path(spark, folder)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))

@@ -1,11 +1,14 @@
 """Applying a stream of write requests to a collection, surviving stops and restarts.
 
 Every micro-batch first drops requests already in the request log (repeated deliveries, or a
-batch replayed after a restart), appends the rest to the log, then updates the collection:
-when all new requests come after everything applied so far, they are applied to the current
-collection; when a late request lands before applied ones, the collection is rebuilt from
-the starting collection and the whole log, so the result always equals applying all
-requests received so far in req_id order.
+batch replayed after a restart), appends the rest to the log, then commits a new version of
+the collection equal to applying every request received so far in req_id order.
+
+The new version starts from the newest committed version that no later arrival undercuts:
+version ``b`` holds every request of batches up to ``b``, so it is a valid starting point
+when every request logged after it has a larger req_id than any it holds. In order, that is
+the current version and only the new requests are applied; a late request rewinds only to
+the last version before it, not to the starting collection.
 """
 
 from __future__ import annotations
@@ -43,16 +46,21 @@ def apply_stream(
         fresh = spark.read.parquet(log_path)
         if fresh.limit(1).count() == 0:
             return
-        applied = spark.read.parquet(log_root).filter(F.col("batch") < F.lit(batch_id))
-        last_applied = applied.agg(F.max("req_id")).first()[0]
-        first_new = fresh.agg(F.min("req_id")).first()[0]
-        current = table.read()
-        work = f"{out_dir}/work/batch-{batch_id}"
-        if current is not None and (last_applied is None or first_new > last_applied):
-            result = W.apply_log(spark, current, W.valid_requests(fresh), work)
-        else:
-            everything = spark.read.parquet(log_root).filter(F.col("batch") <= F.lit(batch_id)).drop("batch")
-            result = W.apply_log(spark, start, W.valid_requests(everything), work)
+        log = spark.read.parquet(log_root).filter(F.col("batch") <= F.lit(batch_id))
+        spans = {
+            int(r["batch"]): (r["lo"], r["hi"])
+            for r in log.groupBy("batch").agg(F.min("req_id").alias("lo"), F.max("req_id").alias("hi")).collect()
+            if r["lo"] is not None
+        }
+        base, held_upto = start, None
+        for b in reversed(table.committed_batches()):
+            upto = max((hi for bb, (_, hi) in spans.items() if bb <= b), default=None)
+            later = min((lo for bb, (lo, _) in spans.items() if bb > b), default=None)
+            if upto is None or later is None or later > upto:
+                base, held_upto = table.read_version(b), upto
+                break
+        pending = log.drop("batch") if held_upto is None else log.filter(F.col("req_id") > F.lit(held_upto)).drop("batch")
+        result = W.apply_log(spark, base, W.valid_requests(pending), f"{out_dir}/work/batch-{batch_id}")
         table.commit(batch_id, result)
 
     stream = stream_collection(spark, source, schema, files_per_batch)

@@ -32,6 +32,22 @@ class VersionedTable:
         p = self.current_path()
         return None if p is None else self.spark.read.parquet(p)
 
+    def read_version(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/v-{batch_id}")
+
+    def committed_batches(self) -> list[int]:
+        """Batch ids of the committed versions still stored, oldest first."""
+        current = self.current_batch()
+        if current is None:
+            return []
+        out = []
+        for name in fs.list_names(self.spark, self.root):
+            if name.startswith("v-") and name[2:].isdigit():
+                b = int(name[2:])
+                if b <= current and fs.exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                    out.append(b)
+        return sorted(out)
+
     def committed(self, batch_id: int) -> bool:
         b = self.current_batch()
         return b is not None and b >= batch_id

@@ -64,11 +64,8 @@ def apply(base_rows, request_rows, keep=lambda r: True):
             continue
         if keep(r):
             reqs.append(r)
-    used = [i for i in docs] + [r["doc_id"] for r in reqs if r["doc_id"] is not None]
-    top = max(used, default=0)
-    first = reqs[0]["req_id"] if reqs else 0
-    # Ids for documents inserted without one: a reserved range, else above every id in use.
-    id_base, first = (2**62, 0) if top < 2**62 else (top, first - 1)
+    # Ids for documents inserted without one come from a reserved range.
+    id_base, first = 2**62, 0
     for r in reqs:
         op, req = r["op"], r["req_id"]
         if op in ("insert", "save"):

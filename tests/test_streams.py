@@ -85,16 +85,16 @@ def test_shard_counts_stream_restart(spark, sf001, scratch):
 
 def test_write_stream_with_late_requests_equals_sequential(spark, sf0001, scratch):
     # Files ordered by arrival time: late requests land before ones already applied.
-    paths = _split(f"{sf0001}/emp_writes.parquet", f"{scratch}/src", 3, "ts")
-    live = _stage(paths, 1)
+    paths = _split(f"{sf0001}/emp_writes.parquet", f"{scratch}/src", 5, "ts")
+    live = _stage(paths, 2)
     schema = read_table(spark, sf0001, "emp_writes").schema
     start = read_collection(spark, sf0001, "emp")
     apply_stream(spark, live, schema, start, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
-    _stage(paths, 3)
+    _stage(paths, 5)
     final = apply_stream(spark, live, schema, start, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
-    got = {r["_seq"] for r in final.collect()}
+    got = {(r["_id"], r["_seq"]) for r in final.collect()}
     con = duckdb.connect()
     base = con.execute(f"SELECT _id, _seq, doc FROM '{sf0001}/emp.parquet'").fetchall()
     cols = ["req_id", "op", "doc_id", "filter", "body", "just_one"]
     reqs = [dict(zip(cols, r)) for r in con.execute(f"SELECT {', '.join(cols)} FROM '{sf0001}/emp_writes.parquet'").fetchall()]
-    assert got == {s for s, _ in B.apply(base, reqs).values()}
+    assert got == {(i, s) for i, (s, _) in B.apply(base, reqs).items()}
