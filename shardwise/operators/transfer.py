@@ -85,6 +85,9 @@ def with_writers(df: DataFrame, writers: int | None, layout: str = "repartition"
     if layout == "repartition":
         return df.repartition(writers)
     if layout == "coalesce":
+        # Merging can only lower the partition count; with fewer inputs than writers, spread.
+        if df.rdd.getNumPartitions() < writers:
+            return df.repartition(writers)
         return df.coalesce(writers)
     raise ValueError(f"unknown writer layout {layout!r}")
 

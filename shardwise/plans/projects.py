@@ -16,7 +16,7 @@ from shardwise import fs
 from shardwise.operators import relational as rel
 from shardwise.operators import transfer
 from shardwise.plans._common import replace_table
-from shardwise.sources.tables import read_projects, read_table, table_path
+from shardwise.sources.tables import read_projects, read_table, require_key, table_path
 from shardwise.workspace import run_dir
 
 RANGE_READ = (10, 80, 5)  # lower bound, upper bound, partitions of the range-read lab
@@ -36,18 +36,18 @@ def _working_copy(spark: SparkSession, data_dir: str, job: str) -> tuple[str, st
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and column of projects."""
-    return _projects(spark, data_dir)
+    return require_key(_projects(spark, data_dir))
 
 
 def single_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole table read in one partition, as a single JDBC query reads it."""
-    return _projects(spark, data_dir).coalesce(1)
+    return require_key(_projects(spark, data_dir)).coalesce(1)
 
 
 def range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table read as five range partitions on id with bounds 10 and 80."""
     lower, upper, parts = RANGE_READ
-    return transfer.read_ranges(_projects(spark, data_dir), "id", lower, upper, parts)
+    return require_key(transfer.read_ranges(_projects(spark, data_dir), "id", lower, upper, parts))
 
 
 def read_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ document's identity, ``_seq`` its insertion order and ``doc`` the document as JS
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COLLECTION_SCHEMA = T.StructType(
@@ -47,3 +48,13 @@ def read_collection(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_projects(spark: SparkSession, path: str) -> DataFrame:
     """The relational projects table stored as Parquet at ``path``."""
     return spark.read.schema(PROJECTS_SCHEMA).parquet(path)
+
+
+def require_key(df: DataFrame, key: str = "id") -> DataFrame:
+    """``df`` with ``key`` declared NOT NULL, failing the job if a null key is ever read.
+
+    Parquet reads mark every column nullable; a key the table defines as NOT NULL is restored
+    to that by a coalesce that raises on NULL before its never-reached non-null default.
+    """
+    checked = F.coalesce(F.col(key), F.raise_error(F.lit(f"NULL in NOT NULL column {key}")).cast("long"), F.lit(0).cast("long"))
+    return df.withColumn(key, checked)

@@ -56,3 +56,26 @@ def test_restart_does_not_append_twice(spark, scratch):
     again = transfer.self_append(spark, path, f"{scratch}/w").first()
     assert first == again
     assert read_projects(spark, path).count() == 8
+
+
+def test_writer_layouts_give_exact_file_counts(spark, scratch):
+    from shardwise import fs
+
+    _seed(spark, f"{scratch}/t")
+    one_part = read_projects(spark, f"{scratch}/t").coalesce(1)
+    for writers, layout in ((3, "coalesce"), (3, "repartition"), (1, "coalesce")):
+        out = f"{scratch}/w-{writers}-{layout}"
+        transfer.with_writers(one_part, writers, layout).write.parquet(out)
+        assert len(fs.data_files(spark, out)) <= writers
+        assert transfer.with_writers(one_part, writers, layout).rdd.getNumPartitions() == writers
+
+
+def test_reads_declare_the_key_not_null(spark, sf001):
+    from shardwise.plans import projects
+
+    single = projects.single_read(spark, sf001)
+    assert single.rdd.getNumPartitions() == 1
+    for df in (single, projects.range_read(spark, sf001)):
+        assert [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields] == [
+            ("id", "bigint", False), ("name", "string", True), ("website", "string", True), ("manager", "string", True)
+        ]
