@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from shardwise.operators import sharding as S
@@ -32,8 +33,6 @@ def test_key_order_routes_missing_low_and_strings_high(spark):
 
 
 def test_chunk_map_must_be_contiguous(spark):
-    import pytest
-
     with pytest.raises(ValueError):
         S.load_chunks(_chunks(spark, [(1, "n", None, 10, "a"), (2, "n", 11, None, "b")]))
 
@@ -57,7 +56,9 @@ def _keys(data_dir):
     return keys
 
 
-def test_auto_split_matches_direct_simulation(spark, sf0001):
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_auto_split_matches_direct_simulation(spark, data_root, folder):
+    sf0001 = f"{data_root}/{folder}"
     keys = sorted(_keys(sf0001))
     n = len(keys)
     limit = math.ceil(n / 30)
