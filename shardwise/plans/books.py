@@ -35,21 +35,25 @@ def collection_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_eq(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose writer is exactly the JSON string 'Velmora'."""
     return D.find_eq(_books(spark, data_dir), "writer", WRITER).select("_id", "_seq")
 
 
 def filter_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose price is a JSON number strictly between 10000 and 20000."""
     lo, hi = PRICE_RANGE
     found = D.find_range(_books(spark, data_dir), "price", lo, hi)
     return found.select("_id", J.number_field(F.col("v"), "price").alias("price"))
 
 
 def filter_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose title is exactly one of the listed strings."""
     found = D.find_in(_books(spark, data_dir), "title", TITLES)
     return found.select("_id", J.string_field(F.col("v"), "title").alias("title"))
 
 
 def filter_or(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose title is 'Stream Joins' or whose writer is 'Velmora'; each once."""
     found = D.find_or(_books(spark, data_dir), OR_BRANCHES)
     v = F.col("v")
     return found.select("_id", J.string_field(v, "title").alias("title"), J.string_field(v, "writer").alias("writer"))
@@ -94,10 +98,12 @@ def find_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per (top-level field, JSON type) over the valid documents."""
     return D.field_profile(_books(spark, data_dir))
 
 
 def field_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct string values per field (HyperLogLog++, within a few percent)."""
     return D.distinct_strings_approx(_books(spark, data_dir))
 
 

@@ -20,11 +20,13 @@ EMP_MAX_BYTES = 8_192
 
 
 def articles_cap_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest 10,000 articles by _seq (a top-k: each task keeps its newest, then one merge)."""
     kept = keep_newest(read_collection(spark, data_dir, "articles"), max_docs=ARTICLES_MAX_DOCS)
     return kept.select("_id", "_seq")
 
 
 def articles_cap_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest articles whose UTF-8 sizes, summed from the newest, stay within 6,142,800 bytes."""
     return keep_newest(read_collection(spark, data_dir, "articles"), max_bytes=ARTICLES_MAX_BYTES)
 
 

@@ -71,24 +71,29 @@ def read_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Only the name, website and manager columns; repeated combinations all kept."""
     return rel.project(_projects(spark, data_dir))
 
 
 def count_min_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count with the smallest and largest id, in one pass; the check run around every write."""
     return transfer.count_min_max(_projects(spark, data_dir))
 
 
 def filter_like(spark: SparkSession, data_dir: str, pattern: str = "ka%") -> DataFrame:
+    """Projects whose name matches a LIKE pattern, letters compared without regard to case."""
     return rel.filter_like(_projects(spark, data_dir), "name", pattern).select("id", "name")
 
 
 def find_manager(spark: SparkSession, data_dir: str, manager: str = "Tavrinel") -> DataFrame:
+    """Projects led by a manager, compared ignoring case and trailing spaces."""
     return rel.filter_eq_as_source(_projects(spark, data_dir), "manager", manager).select("id", "manager")
 
 
 # --- profiles and rules --------------------------------------------------------------------
 
 def describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column: type, null count and longest value in characters."""
     return rel.describe(_projects(spark, data_dir))
 
 

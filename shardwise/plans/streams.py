@@ -18,6 +18,7 @@ from shardwise.workspace import run_dir
 
 
 def articles_capped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Articles arriving as a stream, kept as a capped collection after every micro-batch."""
     work = run_dir(spark, "articles_capped_stream")
     kept = maintain_capped(
         spark, table_path(data_dir, "articles"), f"{work}/articles", f"{work}/checkpoint",
@@ -27,6 +28,7 @@ def articles_capped_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_writes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The emp write log applied as a stream; ends equal to applying every request in req_id order."""
     work = run_dir(spark, "emp_writes_stream")
     source = table_path(data_dir, "emp_writes")
     schema = read_table(spark, data_dir, "emp_writes").schema
@@ -37,6 +39,7 @@ def emp_writes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def emp_write_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct write requests per hour of arrival and operation, from the write log as a stream."""
     work = run_dir(spark, "emp_write_counts_stream")
     source = table_path(data_dir, "emp_writes")
     schema = read_table(spark, data_dir, "emp_writes").schema
@@ -44,12 +47,14 @@ def emp_write_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_apply_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The primary streamed into its copy, each document upserted by _id."""
     work = run_dir(spark, "replica_apply_stream")
     copy = read_collection(spark, data_dir, "things_replica")
     return replicate(spark, table_path(data_dir, "things"), copy, f"{work}/things_replica", f"{work}/checkpoint")
 
 
 def things_shard_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents per shard, kept current as the collection streams in."""
     work = run_dir(spark, "things_shard_counts_stream")
     chunks = S.load_chunks(read_table(spark, data_dir, "chunks"), NS)
     return shard_counts(spark, table_path(data_dir, "things"), chunks, f"{work}/counts", f"{work}/checkpoint")
