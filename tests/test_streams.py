@@ -98,3 +98,20 @@ def test_write_stream_with_late_requests_equals_sequential(spark, sf0001, scratc
     cols = ["req_id", "op", "doc_id", "filter", "body", "just_one"]
     reqs = [dict(zip(cols, r)) for r in con.execute(f"SELECT {', '.join(cols)} FROM '{sf0001}/emp_writes.parquet'").fetchall()]
     assert got == {(i, s) for i, (s, _) in B.apply(base, reqs).items()}
+
+
+def test_replication_stream_restart_upserts_everything_once(spark, sf001, scratch):
+    from shardwise.streaming.replicate import replicate
+
+    paths = _split(f"{sf001}/things.parquet", f"{scratch}/src", 4, "_id")
+    live = _stage(paths, 1)
+    copy = read_collection(spark, sf001, "things_replica")
+    replicate(spark, live, copy, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
+    _stage(paths, 4)
+    got = replicate(spark, live, copy, f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1).collect()
+    assert len({r["_id"] for r in got}) == len(got)
+    primary = {r["_id"]: (r["_seq"], r["doc"]) for r in read_collection(spark, sf001, "things").collect()}
+    only_copy = {r["_id"] for r in copy.collect()} - set(primary)
+    assert {r["_id"] for r in got} == set(primary) | only_copy
+    assert all((r["_seq"], r["doc"]) == primary[r["_id"]] and r["in_primary"] for r in got if r["_id"] in primary)
+    assert not any(r["in_primary"] for r in got if r["_id"] in only_copy)
