@@ -23,7 +23,7 @@ def parse_object(doc: Column) -> Column:
     Spark's parser stops after the first complete value, so the text is also required to
     end with the object's closing brace.
     """
-    trimmed = F.trim(doc)
+    trimmed = F.btrim(doc, F.lit(" \t\n\r"))
     return F.when(
         trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(doc)
     )

@@ -88,3 +88,10 @@ def test_generate_counts_and_constant_fields(spark):
     first = docs.orderBy("_seq").first()
     assert (first["_id"], first["_seq"], json.loads(first["doc"])) == (1, 1, {"empno": 100000, "ename": "test", "sa1": 1000})
     assert docs.agg(F.max("_id")).first()[0] == 200001
+
+
+def test_surrounding_json_whitespace_is_allowed(spark):
+    # Made-up texts: JSON whitespace around an object, and trailing text after one.
+    df = spark.createDataFrame([("\n\t{\"a\": 1}\r\n",), ('{"a":1} x',), (" [1] ",)], "doc STRING")
+    got = [r[0] for r in df.select(J.parse_object(F.col("doc")).isNotNull()).collect()]
+    assert got == [True, False, False]
