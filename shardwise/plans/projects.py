@@ -350,3 +350,14 @@ SELECT * FROM (VALUES
   (4, 'manager', 'string', (SELECT count(*) FILTER (WHERE manager IS NULL) FROM projects)::BIGINT, (SELECT max(length(manager)) FROM projects)::INT)
 ) t(position, column_name, data_type, null_count, max_chars)
 """
+
+VALIDATE_SQL = """
+SELECT * FROM (VALUES
+  ('null_id', (SELECT count(*) FROM projects WHERE id IS NULL)::BIGINT),
+  ('negative_id', (SELECT count(*) FROM projects WHERE id < 0)::BIGINT),
+  ('duplicate_id', (SELECT count(*) FROM projects WHERE id IN (SELECT id FROM projects WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1))::BIGINT),
+  ('name_too_long', (SELECT count(*) FROM projects WHERE length(name) > 255)::BIGINT),
+  ('website_too_long', (SELECT count(*) FROM projects WHERE length(website) > 255)::BIGINT),
+  ('manager_too_long', (SELECT count(*) FROM projects WHERE length(manager) > 255)::BIGINT)
+) v(rule, violations)
+"""
