@@ -11,19 +11,40 @@ from shardwise.sources.tables import COLLECTION_SCHEMA
 from shardwise.streaming.versioned import VersionedTable, run_to_end, stream_collection
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _complete_sink(spark: SparkSession, agg: DataFrame, out_dir: str, checkpoint: str) -> VersionedTable:
+    """Run a stateful aggregation, writing its complete result after every micro-batch.
+
+    Unless the session names a state store, the query keeps its state in RocksDB (on local
+    disk, checkpointed to the shared folder) rather than in executor memory: deduplication
+    state grows with every request seen. A query takes the provider when it starts.
+    """
     table = VersionedTable(spark, out_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         table.commit(batch_id, batch)
 
-    q = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    chosen = spark.conf.get(STATE_PROVIDER_KEY, None)
+    default_provider = chosen is None or "HDFSBackedStateStoreProvider" in chosen
+    if default_provider:
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    try:
+        q = (
+            agg.writeStream.outputMode("complete")
+            .foreachBatch(each_batch)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        if default_provider:
+            if chosen is None:
+                spark.conf.unset(STATE_PROVIDER_KEY)
+            else:
+                spark.conf.set(STATE_PROVIDER_KEY, chosen)
     run_to_end(q)
     return table
 
