@@ -7,7 +7,7 @@ cap wins, and the kept set is always an unbroken run of the newest documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardwise.functions.json_doc import utf8_bytes
@@ -24,11 +24,17 @@ def sized(collection: DataFrame) -> DataFrame:
 def keep_newest(collection: DataFrame, max_docs: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """``(_id, _seq, bytes)`` of the documents a capped collection keeps."""
     docs = sized(collection)
-    if max_bytes is None:
-        if max_docs is None:
-            return docs
-        if max_docs <= TOP_K_LIMIT:
-            return docs.orderBy(F.col("_seq").desc()).limit(max_docs)
+    if max_docs is not None and max_docs <= TOP_K_LIMIT:
+        # Everything kept is among the newest max_docs documents: take those with a top-k and
+        # sum their sizes in order; the window spans at most max_docs rows.
+        newest = docs.orderBy(F.col("_seq").desc()).limit(max_docs)
+        if max_bytes is None:
+            return newest
+        upto = Window.orderBy(F.col("_seq").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        totals = newest.withColumn("__total", F.sum("bytes").over(upto))
+        return totals.filter(F.col("__total") <= F.lit(max_bytes)).select("_id", "_seq", "bytes")
+    if max_bytes is None and max_docs is None:
+        return docs
     ranked = running_totals(
         docs, [F.col("_seq").desc()], {"__rank": F.lit(1), "__total": F.col("bytes")}
     )
