@@ -160,16 +160,14 @@ def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("c")
     )
     ranked = running_totals(per_key, [F.col("cls"), F.col("num"), F.col("txt")], {"upto": F.col("c")})
-    ranked = ranked.withColumn("below", F.col("upto") - F.col("c"))
+    ranked.withColumn("below", F.col("upto") - F.col("c")).write.parquet(f"{work}/key_ranks")
+    ranked = spark.read.parquet(f"{work}/key_ranks")
     total = int(ranked.agg(F.coalesce(F.max("upto"), F.lit(0))).first()[0])
-    bounds = []
-    for part in (1, 2):
-        first = (
-            ranked.filter(F.lit(3) * F.col("below") >= F.lit(part * total))
-            .agg(F.min(F.struct("cls", "num", "txt")).alias("k"))
-            .first()["k"]
-        )
-        bounds.append(first)
+    key = F.struct("cls", "num", "txt")
+    firsts = ranked.agg(
+        *[F.min(F.when(F.lit(3) * F.col("below") >= F.lit(part * total), key)).alias(f"b{part}") for part in (1, 2)]
+    ).first()
+    bounds = [firsts["b1"], firsts["b2"]]
     k = F.struct(F.col("k.cls"), F.col("k.num"), F.col("k.txt"))
     shard = (
         F.when(_lt(k, bounds[0]), F.lit(REBALANCE_SHARDS[0]))
