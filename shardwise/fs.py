@@ -48,13 +48,6 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder this run created itself (never call it on an input path)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs_and_path(spark, src)
     _, d = _fs_and_path(spark, dst)

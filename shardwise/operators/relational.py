@@ -55,10 +55,10 @@ def describe(df: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*structs)))
 
 
-def rule_flags(df: DataFrame, key: str = "id", strings=PAYLOAD) -> DataFrame:
+def rule_flags(df: DataFrame, key: str = "id", strings=PAYLOAD) -> tuple[DataFrame, list[str]]:
     """Add one boolean column per rule of the table definition (key present, unsigned,
-    unique; strings at most 255 characters). Uniqueness needs the count per key, taken
-    with a partial aggregate before the shuffle, then joined back."""
+    unique; strings at most 255 characters) and return it with the rule names. Uniqueness needs
+    the count per key, taken with a partial aggregate before the shuffle, then joined back."""
     dup_keys = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n")).filter("__n > 1")
     flagged = df.join(dup_keys, key, "left")
     cols = {
