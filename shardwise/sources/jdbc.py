@@ -72,3 +72,66 @@ def range_cuts(lower: int, upper: int, partitions: int) -> list[int]:
 def _round_half_up(x: Fraction) -> int:
     return int(Decimal(x.numerator) / Decimal(x.denominator) + Decimal("0.5")) if x >= 0 else -_round_half_up(-x)
 
+
+
+def count_min_max_query(spark: SparkSession, url: str, table: str, key: str, props: Mapping[str, str]):
+    """``count(*), min(key), max(key)`` computed by the database itself (one query)."""
+    q = f"(SELECT COUNT(*) AS row_count, MIN({key}) AS min_id, MAX({key}) AS max_id FROM {table}) stats"
+    return spark.read.jdbc(url, q, properties=dict(props)).first()
+
+
+def count_above_query(spark: SparkSession, url: str, table: str, key: str, bound: int, props: Mapping[str, str]) -> int:
+    q = f"(SELECT COUNT(*) AS n FROM {table} WHERE {key} > {int(bound)}) above"
+    return int(spark.read.jdbc(url, q, properties=dict(props)).first()[0])
+
+
+def self_append(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    props: Mapping[str, str],
+    work_dir: str,
+    payload: tuple[str, ...] = ("name", "website", "manager"),
+    key: str = "id",
+    ranges: tuple[int, int, int] | None = None,
+    writers: int | None = None,
+):
+    """Append one copy of every row of a JDBC table to itself, with the database assigning ids.
+
+    The rows present at the start (``key <= max``) are read -- in ``ranges`` partitions or in
+    one query -- and staged as Parquet in ``work_dir`` before any write, so no writer can read
+    rows another has just inserted. The append then reads only the staged copy, omitting the
+    key so the table's auto-increment fills it. A JDBC append commits per task: counts are
+    checked afterwards, and a rerun that finds ``count(key > max)`` already equal to the
+    staged rows does not append again.
+    """
+    import json
+
+    from shardwise import fs
+
+    plan_path, snapshot = f"{work_dir}/append-plan.json", f"{work_dir}/snapshot"
+    saved = fs.read_text(spark, plan_path)
+    if saved is None:
+        before = count_min_max_query(spark, url, table, key, props)
+        n, hi = int(before["row_count"]), before["max_id"]
+        if ranges is not None:
+            lower, upper, parts = ranges
+            source = read_ranges(spark, url, table, key, lower, upper, parts, props)
+        else:
+            source = read_whole(spark, url, table, props)
+        frozen = source.filter(f"{key} <= {int(hi)}") if hi is not None else source
+        frozen.write.mode("overwrite").parquet(snapshot)
+        fs.write_text(spark, plan_path, json.dumps({"rows": n, "max": None if hi is None else int(hi)}))
+        plan = {"rows": n, "max": None if hi is None else int(hi)}
+    else:
+        plan = json.loads(saved)
+    n, hi = plan["rows"], plan["max"]
+    if n and count_above_query(spark, url, table, key, hi, props) == 0:
+        copies = spark.read.parquet(snapshot).select(*payload)
+        if writers is not None:
+            copies = copies.repartition(writers)
+        append(copies, url, table, props)
+    after = count_min_max_query(spark, url, table, key, props)
+    if int(after["row_count"]) != 2 * n:
+        raise RuntimeError(f"self-append left {after['row_count']} rows, expected {2 * n}")
+    return after
