@@ -7,12 +7,15 @@ below is shared so a Parquet read can reproduce a JDBC read's partitions exactly
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shardwise import fs
+
 
 def read_whole(spark: SparkSession, url: str, table: str, props: Mapping[str, str]) -> DataFrame:
     """One query, one task: ``SELECT * FROM table``."""
@@ -105,10 +108,6 @@ def self_append(
     checked afterwards, and a rerun that finds ``count(key > max)`` already equal to the
     staged rows does not append again.
     """
-    import json
-
-    from shardwise import fs
-
     plan_path, snapshot = f"{work_dir}/append-plan.json", f"{work_dir}/snapshot"
     saved = fs.read_text(spark, plan_path)
     if saved is None:
@@ -121,8 +120,8 @@ def self_append(
             source = read_whole(spark, url, table, props)
         frozen = source.filter(f"{key} <= {int(hi)}") if hi is not None else source
         frozen.write.mode("overwrite").parquet(snapshot)
-        fs.write_text(spark, plan_path, json.dumps({"rows": n, "max": None if hi is None else int(hi)}))
         plan = {"rows": n, "max": None if hi is None else int(hi)}
+        fs.write_text(spark, plan_path, json.dumps(plan))
     else:
         plan = json.loads(saved)
     n, hi = plan["rows"], plan["max"]
