@@ -17,8 +17,8 @@ from shardwise.workspace import run_dir
 
 STRING_FIELDS = ["title", "name", "author", "writer", "publisher", "desc"]
 
-# The sample session's finds: writer equality, an exclusive price range, a title list, and
-# an either-or on title and writer.
+# The standard finds: writer equality, an exclusive price range, a title list, and an
+# either-or on title and writer.
 WRITER = "Velmora"
 PRICE_RANGE = (10000.0, 20000.0)
 TITLES = ["Query Planning", "Log Shipping"]

@@ -19,7 +19,7 @@ from shardwise.plans._common import replace_table
 from shardwise.sources.tables import read_projects, read_table, require_key, table_path
 from shardwise.workspace import run_dir
 
-RANGE_READ = (10, 80, 5)  # lower bound, upper bound, partitions of the range-read lab
+RANGE_READ = (10, 80, 5)  # lower bound, upper bound and partitions of the range read
 
 
 def _projects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ def test_range_cuts_follow_the_jdbc_stride():
 
 
 def _seed(spark, path):
-    # The four sample projects of the lab, with gapped ids and a null payload.
+    # Four made-up projects with gapped ids and a null payload.
     rows = [(1, "Apache Spark", "http://spark.apache.org", "Michael"), (2, "Apache Hive", None, "Andy"),
             (27, "Apache Kafka", "http://kafka.apache.org", "Justin"), (89, None, None, None)]
     spark.createDataFrame(rows, "id BIGINT, name STRING, website STRING, manager STRING").write.parquet(path)
