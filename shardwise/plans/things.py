@@ -28,6 +28,7 @@ RANGE_FIND = (2_900_000.0, 3_500_000.0)
 JUMBO_BYTES = 64 * 1024 * 1024
 SPLIT_PARTS = 30  # auto-split limit: ceil(documents / 30) per chunk
 REBALANCE_SHARDS = ("shard-a", "shard-b", "shard-c")
+LAYOUT_SALT = 64  # writers per chunk in the routed layout, so one hot chunk is not one task
 
 
 def _things(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def layout_by_chunk(spark: SparkSession, data_dir: str, chunks: list[S.Chunk]) -
         routed = _routed(spark, data_dir, chunks)
         (
             routed.select("_id", "_seq", "doc", "key", "chunk_id")
-            .repartition("chunk_id", (F.col("_id") % 64))
+            .repartition("chunk_id", F.pmod(F.xxhash64("_id"), F.lit(LAYOUT_SALT)))  # spreads hot chunks
             .sortWithinPartitions("key")
             .write.mode("overwrite")
             .partitionBy("chunk_id")
