@@ -28,6 +28,7 @@ RANGE_FIND = (2_900_000.0, 3_500_000.0)
 JUMBO_BYTES = 64 * 1024 * 1024
 SPLIT_PARTS = 30  # auto-split limit: ceil(documents / 30) per chunk
 REBALANCE_SHARDS = ("shard-a", "shard-b", "shard-c")
+LAYOUT_VERSION = 2  # bump when the layout's columns or partitioning change
 LAYOUT_SALT = 64  # writers per chunk in the routed layout, so one hot chunk is not one task
 
 
@@ -57,7 +58,7 @@ def layout_by_chunk(spark: SparkSession, data_dir: str, chunks: list[S.Chunk]) -
 
     Reused while the inputs are unchanged, so routed finds read only the chunks they need."""
     key = fs.fingerprint(spark, table_path(data_dir, "things"), table_path(data_dir, "chunks"))
-    path = f"{shared_dir(spark)}/shardwise/layouts/things-by-chunk-{key}"
+    path = f"{shared_dir(spark)}/shardwise/layouts/things-by-chunk-v{LAYOUT_VERSION}-{key}"
     if not fs.exists(spark, f"{path}/_SUCCESS"):
         routed = _routed(spark, data_dir, chunks)
         (
