@@ -115,3 +115,18 @@ def test_replication_stream_restart_upserts_everything_once(spark, sf001, scratc
     assert {r["_id"] for r in got} == set(primary) | only_copy
     assert all((r["_seq"], r["doc"]) == primary[r["_id"]] and r["in_primary"] for r in got if r["_id"] in primary)
     assert not any(r["in_primary"] for r in got if r["_id"] in only_copy)
+
+
+def test_versioned_commits_are_idempotent(spark, scratch):
+    from shardwise.streaming.versioned import VersionedTable
+
+    table = VersionedTable(spark, f"{scratch}/t")
+    assert table.read() is None and table.committed_batches() == []
+    table.commit(0, spark.range(3))
+    table.commit(1, spark.range(5))
+    # A batch replayed after a restart finds itself committed and leaves the table alone.
+    table.commit(1, spark.range(100))
+    table.commit(0, spark.range(100))
+    assert table.read().count() == 5
+    assert table.committed_batches() == [0, 1]
+    assert table.committed(1) and not table.committed(2)
