@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardwise.workspace import freeze
+from shardwise.workspace import ensure_importable, freeze
 
 
 def running_totals(
@@ -30,6 +30,7 @@ def running_totals(
     DataFrame: every column travels through Arrow to the per-partition summing step.
     """
     spark = df.sparkSession
+    ensure_importable(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     names = list(values)
     staged = df.select("*", *[v.cast("long").alias(f"__v_{k}") for k, v in values.items()])

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardwise.functions import json_doc as J
+from shardwise.workspace import ensure_importable
 
 
 def _numbers_as_floats(x):
@@ -43,6 +44,7 @@ def _same_document(a: pd.Series, b: pd.Series) -> pd.Series:
 def diff(primary: DataFrame, copy: DataFrame) -> DataFrame:
     """Full comparison on ``_id``: ``(_id, status, p_seq, p_doc, c_seq, c_doc)`` for every id,
     status 'missing' (only in primary), 'extra' (only in copy), 'changed' or 'equal'."""
+    ensure_importable(primary.sparkSession)
     p = primary.select("_id", F.col("_seq").alias("p_seq"), F.col("doc").alias("p_doc"))
     c = copy.select("_id", F.col("_seq").alias("c_seq"), F.col("doc").alias("c_doc"))
     joined = p.join(c, "_id", "full_outer")

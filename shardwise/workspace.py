@@ -25,6 +25,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
+    ensure_importable(spark)
     _ensure_checkpoint_dir(spark)
     return f"{shared_dir(spark)}/shardwise/{job}-{uuid.uuid4().hex[:12]}"
 
@@ -44,3 +45,25 @@ def freeze(df: DataFrame) -> DataFrame:
     """
     _ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Ship this package to the Python workers once per SparkContext (as ``--py-files`` would),
+    for the steps that run Python on executors. Harmless where it is already installed."""
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_shardwise_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="shardwise-py-"), "shardwise.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(archive)
+    sc._shardwise_shipped = True
