@@ -30,9 +30,9 @@ def fingerprint(block: Column, seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(2 * seed), block).alias("high"), F.xxhash64(F.lit(2 * seed + 1), block).alias("low"))
 
 
-def _named(distinct: DataFrame, key: str) -> DataFrame:
+def _named(distinct: DataFrame, *key: str) -> DataFrame:
     """``distinct`` with integer names: the partition of a key and its place there in sort order."""
-    return distinct.sortWithinPartitions(key).withColumn("name", F.monotonically_increasing_id())
+    return distinct.sortWithinPartitions(*key).withColumn("name", F.monotonically_increasing_id())
 
 
 def text_names(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block: int = BLOCK, fingerprint=fingerprint) -> DataFrame:
@@ -54,19 +54,19 @@ def text_names(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bloc
     level = freeze(own.join(names, "print").select("doc_id", "text_sha256", "place", "name", F.lit(0).alias("levels")).distinct())
     done = None
     while True:
-        # The first block of a text knows whether it is the only one.
-        last = level.groupBy("doc_id", "text_sha256").agg(F.max("place").alias("last"))
-        level = level.join(last, [level["doc_id"].eqNullSafe(last["doc_id"]), level["text_sha256"] == last["text_sha256"]]).select(level["*"], "last")
+        last = level.groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha")).agg(F.max("place").alias("last"))
+        level = level.join(last, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sha256") == F.col("sha"))).drop("id", "sha")
         ready = level.filter("last = 0").drop("place", "last")
         done = ready if done is None else done.unionAll(ready)
         left = level.filter("last > 0")
         if left.isEmpty():
             return done
-        pair = F.struct(F.max(F.when(F.col("place") % 2 == 0, F.col("name"))).alias("left"), F.max(F.when(F.col("place") % 2 == 1, F.col("name"))).alias("right"))
-        pairs = freeze(left.groupBy("doc_id", "text_sha256", F.floor(F.col("place") / 2).alias("place"), F.col("levels") + 1).agg(pair.alias("pair")).toDF("doc_id", "text_sha256", "place", "levels", "pair"))
-        names = freeze(_named(pairs.groupBy("pair").agg(F.lit(1).alias("one")), "pair").select("pair", "name"))
-        same = [pairs["pair"]["left"] == names["pair"]["left"], pairs["pair"]["right"].eqNullSafe(names["pair"]["right"])]
-        level = freeze(pairs.join(names, same).select("doc_id", "text_sha256", "place", "name", "levels"))
+        sides = [F.max(F.when(F.col("place") % 2 == side, F.col("name"))).alias(f"name_{side}") for side in (0, 1)]
+        pairs = freeze(left.groupBy("doc_id", "text_sha256", "levels", F.floor(F.col("place") / 2).alias("place")).agg(*sides))
+        distinct = pairs.groupBy("name_0", "name_1").agg(F.lit(1).alias("one"))
+        names = freeze(_named(distinct, "name_0", "name_1").select(F.col("name_0").alias("first"), F.col("name_1").alias("second"), "name"))
+        same = (F.col("name_0") == F.col("first")) & F.col("name_1").eqNullSafe(F.col("second"))
+        level = freeze(pairs.join(names, same).select("doc_id", "text_sha256", "place", "name", (F.col("levels") + 1).alias("levels")))
 
 
 def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -78,7 +78,7 @@ def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **option
     """
     names = text_names(docs, doc_id, text, **options)
     rows = docs.groupBy(F.col(doc_id).alias("id"), F.sha2(normalised(text), 256).alias("sha")).agg(F.count("*").alias("times"))
-    named = freeze(names.join(rows, [names["doc_id"].eqNullSafe(rows["id"]), names["text_sha256"] == rows["sha"]]).drop("id", "sha"))
+    named = freeze(names.join(rows, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sha256") == F.col("sha"))).drop("id", "sha"))
     groups = named.groupBy("levels", "name").agg(F.min("doc_id").alias("keep_id"), F.sum("times").alias("group_size"))
     return named.join(groups, ["levels", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", F.explode(F.sequence(F.lit(1).cast("bigint"), "times")).alias("copy")

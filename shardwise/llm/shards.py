@@ -59,4 +59,5 @@ def sharded(docs: DataFrame, shards: int, **options) -> DataFrame:
     spark = docs.sparkSession
     path = f"{run_dir(spark, 'shards')}/records"
     write_shards(docs, path, shards, **options)
-    return spark.read.parquet(path)
+    schema = docs.drop("shard", "bucket", "slot").schema.add("slot", "long").add("shard", "integer")
+    return spark.read.schema(schema).parquet(path)  # without documents there is no file to tell it
