@@ -39,7 +39,7 @@ _kept: dict[np.uint64, np.ndarray] = {}
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
     """1, base, base^2, ... modulo 2^64; a worker keeps those of a common batch."""
-    if len(_kept.get(base, ())) >= n:
+    if base in _kept and len(_kept[base]) >= n:
         return _kept[base][:n]
     powers = np.full(n, base, np.uint64)
     powers[:1] = 1
