@@ -31,7 +31,7 @@ from shardwise.workspace import ensure_importable, freeze, run_dir
 WIDTH = 5
 PERCENT = 80
 #: Entries of the matrix in a block of columns (16 bytes each).
-BLOCK_ENTRIES = 3_000_000
+BLOCK_ENTRIES = 500_000
 #: N-grams of the sets that one task multiplies with a block of others, and cells of its dense result.
 PRODUCT_ENTRIES = 2_000_000
 DENSE_CELLS = 1_000_000
