@@ -32,6 +32,8 @@ WIDTH = 5
 PERCENT = 80
 #: Entries of the matrix in a block of columns (16 bytes each).
 BLOCK_ENTRIES = 500_000
+#: Up to so many document ids are broadcast (some 20 bytes each).
+BROADCAST_IDS = 1_000_000
 #: N-grams of the sets that one task multiplies with a block of others, and cells of its dense result.
 PRODUCT_ENTRIES = 2_000_000
 DENSE_CELLS = 1_000_000
@@ -252,7 +254,9 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     classes = freeze(real.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.first("n").alias("n")))
     # Of a similar pair, the smaller set's sketch reaches far enough for 1 + its size / 20 common columns or more.
     kept = freeze(_count_shared(real).join(classes, "set_id").filter(F.col("shared") >= 1 + F.floor(F.col("n") / 25 * 2)).select("set_id", "first_id"))
-    texts = docs.join(kept.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    wanted = kept.select(F.col("first_id").alias("doc_id"))
+    # Few ids are sent to the texts; otherwise the texts have to be shuffled.
+    texts = docs.join(F.broadcast(wanted) if kept.count() <= BROADCAST_IDS else wanted, "doc_id", "left_semi")
     sets = map_slices(texts, _whole_sets, "set_id bigint, n int, grams array<bigint>", slice_bytes=_SLICE)
     sets.join(kept, "set_id", "left_semi").dropDuplicates(["set_id"]).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
