@@ -36,12 +36,12 @@ def _named(distinct: DataFrame, *key: str) -> DataFrame:
 
 
 def text_names(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", block: int = BLOCK, fingerprint=fingerprint) -> DataFrame:
-    """``doc_id, text_sha256, levels, name`` for each distinct pair of doc_id and text.
+    """``doc_id, text_sha256, times, levels, name`` for each distinct pair of doc_id and text.
 
-    ``(levels, name)`` identifies the normalised text.
+    ``(levels, name)`` identifies the normalised text; ``times`` counts the pair's rows.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), normalised(text).alias("text"))
-    blocks = F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block}}}"), F.lit(0)))
+    blocks = F.when(F.char_length("text") <= block, F.array("text")).otherwise(F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block}}}"), F.lit(0)))
     seed = 0
     while True:
         found = rows.select(F.explode(blocks).alias("block")).groupBy("block").agg(F.lit(1).alias("one"))
@@ -51,7 +51,7 @@ def text_names(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bloc
         seed += 1
     prints = F.transform(blocks, lambda b: fingerprint(b, seed))
     own = rows.select("doc_id", F.sha2("text", 256).alias("text_sha256"), F.posexplode(prints).alias("place", "print"))
-    level = freeze(own.join(names, "print").select("doc_id", "text_sha256", "place", "name", F.lit(0).alias("levels")).distinct())
+    level = freeze(own.join(names, "print").groupBy("doc_id", "text_sha256", "place", "name").agg(F.count("*").alias("times"), F.lit(0).alias("levels")))
     done = None
     while True:
         last = level.groupBy(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha")).agg(F.max("place").alias("last"))
@@ -62,11 +62,11 @@ def text_names(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", bloc
         if left.isEmpty():
             return done
         sides = [F.max(F.when(F.col("place") % 2 == side, F.col("name"))).alias(f"name_{side}") for side in (0, 1)]
-        pairs = freeze(left.groupBy("doc_id", "text_sha256", "levels", F.floor(F.col("place") / 2).alias("place")).agg(*sides))
+        pairs = freeze(left.groupBy("doc_id", "text_sha256", "times", "levels", F.floor(F.col("place") / 2).alias("place")).agg(*sides))
         distinct = pairs.groupBy("name_0", "name_1").agg(F.lit(1).alias("one"))
         names = freeze(_named(distinct, "name_0", "name_1").select(F.col("name_0").alias("first"), F.col("name_1").alias("second"), "name"))
         same = (F.col("name_0") == F.col("first")) & F.col("name_1").eqNullSafe(F.col("second"))
-        level = freeze(pairs.join(names, same).select("doc_id", "text_sha256", "place", "name", (F.col("levels") + 1).alias("levels")))
+        level = freeze(pairs.join(names, same).select("doc_id", "text_sha256", "place", "name", "times", (F.col("levels") + 1).alias("levels")))
 
 
 def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -76,9 +76,7 @@ def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **option
     equal empty ones. Rows without a doc_id are kept only where no equal text has one. Rows that
     repeat both doc_id and text count in ``group_size`` and share one result.
     """
-    names = text_names(docs, doc_id, text, **options)
-    rows = docs.groupBy(F.col(doc_id).alias("id"), F.sha2(normalised(text), 256).alias("sha")).agg(F.count("*").alias("times"))
-    named = freeze(names.join(rows, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_sha256") == F.col("sha"))).drop("id", "sha"))
+    named = text_names(docs, doc_id, text, **options)
     groups = named.groupBy("levels", "name").agg(F.min("doc_id").alias("keep_id"), F.sum("times").alias("group_size"))
     return named.join(groups, ["levels", "name"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", F.explode(F.sequence(F.lit(1).cast("bigint"), "times")).alias("copy")
