@@ -41,8 +41,9 @@ def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return found, weights / np.maximum(np.sqrt((weights**2).sum(1, keepdims=True)), 1e-6)
 
 
-def _weigh(table: np.ndarray, words: list[str], step: int = 20_000) -> np.ndarray:
+def _weigh(table: np.ndarray, words: list[str]) -> np.ndarray:
     """Sums over each word's subsequences of the weights in ``table``."""
+    step = 1 + 40_000 // int(np.prod(table.shape[1:]))  # keeps what is summed below 20 MB
     parts = [(table[found] * weights.reshape(*weights.shape, *(1,) * (table.ndim - 1))).sum(1) for i in range(0, len(words), step) for found, weights in [_subsequences(words[i : i + step])]]
     return np.concatenate(parts) if parts else np.zeros((0, *table.shape[1:]), np.float32)
 
