@@ -18,15 +18,22 @@ _SIMPLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def parse_object(doc: Column) -> Column:
-    """The document as a VARIANT when its text is one JSON object, else NULL.
+    """The document as a VARIANT when its text is one JSON object, else NULL."""
+    return F.when(doc.rlike(r"^\s*\{"), parse_value(doc))
 
-    Spark's parser stops after the first complete value, so the text is also required to
-    end with the object's closing brace.
+
+_END = "end of the document"
+
+
+def parse_value(doc: Column) -> Column:
+    """The text as a VARIANT when it is exactly one JSON value, else NULL.
+
+    Spark's parser stops after the first complete value, whatever follows. So the text is read
+    as the first element of an array in which a mark has to come second and last.
     """
-    trimmed = F.btrim(doc, F.lit(" \t\n\r"))
-    return F.when(
-        trimmed.startswith("{") & trimmed.endswith("}"), F.try_parse_json(doc)
-    )
+    v = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(f', "{_END}"]')))
+    alone = F.try_variant_get(v, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
 
 
 def field_path(name: str) -> str:
@@ -89,10 +96,14 @@ def match_key(x: Column) -> Column:
     values give NULL, so they never match.
     """
     t = json_type(x)
-    num = F.try_variant_get(x, "$", "double") + F.lit(0.0)
+    double = F.try_variant_get(x, "$", "double") + F.lit(0.0)
+    # Whole numbers are written in full: as doubles, those beyond 2^53 would fall together.
+    num = F.when(F.schema_of_variant(x) == "BIGINT", F.try_variant_get(x, "$", "long").cast("string")).when(
+        (F.abs(double) < 2**53) & (double == F.floor(double)), double.cast("long").cast("string")
+    ).otherwise(double.cast("string"))
     return (
         F.when(t == "string", F.concat(F.lit("s:"), F.try_variant_get(x, "$", "string")))
-        .when(t == "number", F.concat(F.lit("n:"), num.cast("string")))
+        .when(t == "number", F.concat(F.lit("n:"), num))
         .when(t == "boolean", F.concat(F.lit("b:"), F.to_json(x)))
         .when(t.isin("object", "array"), F.concat(F.lit("j:"), F.to_json(x)))
     )

@@ -25,7 +25,7 @@ def may_contain(doc: Column, *literals: str) -> Column:
     """False only when ``doc`` certainly contains none of the literals as JSON text."""
     cond = doc.contains("\\")
     for lit in literals:
-        cond = cond | doc.contains(json.dumps(lit)[1:-1])
+        cond = cond | doc.contains(json.dumps(lit, ensure_ascii=False)[1:-1])
     return cond
 
 
@@ -135,17 +135,15 @@ def text_fingerprint(doc: Column) -> Column:
     return F.struct(F.xxhash64(doc).alias("h"), F.octet_length(doc).alias("n"))
 
 
-def repeated_text(df: DataFrame) -> DataFrame:
-    """``(_id, repeated)``: whether a row's text equals that of a row with a smaller ``_seq``.
+def with_first_seq(df: DataFrame) -> DataFrame:
+    """``df`` with ``first_seq``, the smallest ``_seq`` among rows of equal text.
 
-    The first ``_seq`` per text comes from an aggregate (combined per task before the
-    shuffle, so a text repeated millions of times does not land in one task's window).
+    It comes from an aggregate (combined per task before the shuffle, so a text repeated
+    millions of times does not land in one task's window).
     """
-    keyed = df.select("_id", "_seq", "doc", text_fingerprint(F.col("doc")).alias("fp"))
-    first = keyed.groupBy("fp", "doc").agg(F.min("_seq").alias("__first_seq"))
-    return keyed.join(first, ["fp", "doc"], "inner").select(
-        "_id", (F.col("_seq") > F.col("__first_seq")).alias("repeated")
-    )
+    keyed = df.withColumn("__fp", text_fingerprint(F.col("doc")))
+    first = keyed.groupBy("__fp", "doc").agg(F.min("_seq").alias("first_seq"))
+    return keyed.join(first, ["__fp", "doc"]).drop("__fp")
 
 
 def shared_ids(df: DataFrame) -> DataFrame:

@@ -21,19 +21,19 @@ from shardwise.functions import json_doc as J
 from shardwise.workspace import ensure_importable
 
 
-def _numbers_as_floats(x):
+def _plain_numbers(x):
     if isinstance(x, bool) or x is None or isinstance(x, str):
         return x
     if isinstance(x, (int, float)):
-        return float(x)
+        return int(x) if isinstance(x, float) and x.is_integer() else x
     if isinstance(x, list):
-        return [_numbers_as_floats(i) for i in x]
-    return {k: _numbers_as_floats(v) for k, v in x.items()}
+        return [_plain_numbers(i) for i in x]
+    return {k: _plain_numbers(v) for k, v in x.items()}
 
 
 def canonical_json(text: str) -> str:
-    """Sorted keys, every number as a float: equal documents give equal text."""
-    return json.dumps(_numbers_as_floats(json.loads(text)), sort_keys=True, ensure_ascii=False)
+    """Sorted keys, 1000 and 1e3 alike and whole numbers in full: equal documents give equal text."""
+    return json.dumps(_plain_numbers(json.loads(text)), sort_keys=True, ensure_ascii=False)
 
 
 @F.pandas_udf(T.BooleanType())

@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from shardwise.functions import json_doc as J
 
-# A chunk map is metadata; beyond this many chunks routing should be rethought.
-MAX_CHUNKS = 1_000_000
-
 
 def key_of(doc: Column, field: str = "empno") -> Column:
     """Numeric routing key: -inf for missing/null, the number, +inf for any other value."""
@@ -65,9 +62,7 @@ def load_chunks(chunks: DataFrame, ns: str | None = None) -> list[Chunk]:
     """The chunk map, sorted by range, checked to be contiguous and to cover all keys."""
     if ns is not None:
         chunks = chunks.filter(F.col("ns") == ns)
-    rows = chunks.select("chunk_id", "min_empno", "max_empno", "shard").limit(MAX_CHUNKS + 1).collect()
-    if len(rows) > MAX_CHUNKS:
-        raise ValueError(f"chunk map has more than {MAX_CHUNKS} chunks")
+    rows = chunks.select("chunk_id", "min_empno", "max_empno", "shard").collect()
     out = [
         Chunk(r.chunk_id, None if r.min_empno is None else float(r.min_empno),
               None if r.max_empno is None else float(r.max_empno), r.shard)
@@ -102,13 +97,9 @@ def chunk_index(df: DataFrame, key_col: str, chunks: list[Chunk], out: str = "__
 
 def route(df: DataFrame, chunks: list[Chunk], key_col: str = "key") -> DataFrame:
     """Add ``chunk_id`` and ``shard`` for each row's routing key."""
-    indexed = chunk_index(df, key_col, chunks)
-    ids = F.array(*[F.lit(c.chunk_id) for c in chunks])
-    shards = F.array(*[F.lit(c.shard) for c in chunks])
-    idx = F.col("__chunk_idx") + F.lit(1)
-    return indexed.withColumn("chunk_id", F.element_at(ids, idx)).withColumn(
-        "shard", F.element_at(shards, idx)
-    ).drop("__chunk_idx")
+    rows = [(i, c.chunk_id, c.shard) for i, c in enumerate(chunks)]
+    table = df.sparkSession.createDataFrame(rows, "__chunk_idx INT, chunk_id INT, shard STRING")
+    return chunk_index(df, key_col, chunks).join(table, "__chunk_idx").drop("__chunk_idx")
 
 
 def overlapping(chunks: list[Chunk], lo: float, hi: float) -> list[Chunk]:

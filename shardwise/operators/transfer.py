@@ -77,18 +77,15 @@ def with_writers(df: DataFrame, writers: int | None, layout: str = "repartition"
     """Shape ``df`` for ``writers`` parallel writers.
 
     ``repartition`` redistributes all rows in a shuffle, so every read task finishes before
-    any writer starts; ``coalesce`` merges read partitions without a shuffle, so the same
-    tasks read and write.
+    any writer starts; ``coalesce`` lets a single writer read and write without a shuffle.
     """
     if writers is None:
         return df
     if layout == "repartition":
         return df.repartition(writers)
     if layout == "coalesce":
-        # Merging can only lower the partition count; with fewer inputs than writers, spread.
-        if df.rdd.getNumPartitions() < writers:
-            return df.repartition(writers)
-        return df.coalesce(writers)
+        # Merging can't raise the number of partitions, so only a single writer is made that way.
+        return df.coalesce(1) if writers == 1 else df.repartition(writers)
     raise ValueError(f"unknown writer layout {layout!r}")
 
 
@@ -113,11 +110,12 @@ def self_append(
     read_ranges_spec: tuple[int, int, int] | None = None,
     writers: int | None = None,
     layout: str = "repartition",
+    one_reader: bool = False,
 ) -> DataFrame:
     """Append one copy of every row present at the start, with fresh ids above the old maximum.
 
     ``read_ranges_spec`` = (lower, upper, partitions) reads the table as range partitions;
-    otherwise it is read whole in one task. ``writers``/``layout`` shape the append. New ids
+    ``one_reader`` reads it whole in one task; otherwise its own partitions are read. ``writers``/``layout`` shape the append. New ids
     are ``max + 1 + (id - min)``: unique, above every old id, computed row by row without a
     shuffle (gaps allowed, as with an auto-increment key).
 
@@ -136,7 +134,7 @@ def self_append(
             lower, upper, parts = read_ranges_spec
             source = read_ranges(table, key, lower, upper, parts)
         else:
-            source = table.coalesce(1)
+            source = table.coalesce(1) if one_reader else table
         frozen = source.filter(F.col(key) <= F.lit(hi)) if hi is not None else source
         frozen.write.mode("overwrite").parquet(snapshot_path)
         plan = {"rows": n, "min": lo, "max": hi}
@@ -148,16 +146,16 @@ def self_append(
     if n > 0:
         table = spark.read.parquet(table_path)
         done = table.filter(F.col(key) > F.lit(hi)).count()
-        if done == 0:
+        if done > n:
+            raise RuntimeError(f"table holds {done} rows above id {hi}, expected {n} at most: another writer touched it")
+        if done < n:
             snap = spark.read.parquet(snapshot_path)
             copies = snap.select(
                 (F.lit(hi) + F.lit(1) + F.col(key) - F.lit(lo)).alias(key), *payload
             )
+            if done:  # a stop left part of the append
+                copies = copies.join(table.filter(F.col(key) > F.lit(hi)).select(key), key, "left_anti")
             with_writers(copies, writers, layout).write.mode("append").parquet(table_path)
-        elif done != n:
-            raise RuntimeError(
-                f"table holds {done} rows above id {hi}, expected 0 or {n}: another writer touched it"
-            )
 
     after = spark.read.parquet(table_path).agg(
         F.count(F.lit(1)).alias("rows_after"),

@@ -114,14 +114,13 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts over books; offending rows with their rule go to a side output."""
     work = run_dir(spark, "books_validate")
     books = _books(spark, data_dir)
-    parsed_any = F.try_parse_json(F.col("doc"))
+    parsed_any = J.parse_value(F.col("doc"))
     obj = J.parse_object(F.col("doc"))
     price_t = J.json_type(J.field(obj, "price"))
     dup_ids = D.shared_ids(books).withColumn("__dup_id", F.lit(True))
-    repeated = D.repeated_text(books)
     flagged = (
-        books.join(dup_ids, "_id", "left")
-        .join(repeated, "_id", "left")
+        D.with_first_seq(books)
+        .join(dup_ids, "_id", "left")
         .select(
             "_id",
             "_seq",
@@ -129,7 +128,7 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
             (~F.col("doc").rlike(r"^\s*$") & parsed_any.isNull()).alias("unparseable"),
             (parsed_any.isNotNull() & obj.isNull()).alias("not_object"),
             F.coalesce(F.col("__dup_id"), F.lit(False)).alias("duplicate_id"),
-            F.coalesce(F.col("repeated"), F.lit(False)).alias("duplicate_doc"),
+            (F.col("_seq") > F.col("first_seq")).alias("duplicate_doc"),
             F.coalesce(obj.isNotNull() & price_t.isNotNull() & (price_t != "number"), F.lit(False)).alias(
                 "price_not_number"
             ),

@@ -248,7 +248,7 @@ def self_append_one_writer(spark: SparkSession, data_dir: str, read_partitions:
     """Read in one or five partitions, append through a single writer."""
     work, path = _working_copy(spark, data_dir, "self_append_one_writer")
     spec = None if read_partitions == 1 else (RANGE_READ[0], RANGE_READ[1], read_partitions)
-    return transfer.self_append(spark, path, f"{work}/append", read_ranges_spec=spec, writers=1, layout="coalesce")
+    return transfer.self_append(spark, path, f"{work}/append", read_ranges_spec=spec, writers=1, layout="coalesce", one_reader=read_partitions == 1)
 
 
 def self_append_three_writers(spark: SparkSession, data_dir: str, read_partitions: int = 5) -> DataFrame:

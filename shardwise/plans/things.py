@@ -11,8 +11,7 @@ from __future__ import annotations
 import json
 import math
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shardwise import fs
@@ -249,46 +248,42 @@ def chunk_auto_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/chunks")
 
 
-BALANCE_SCHEMA = "ns STRING, chunk_id INT, shard_before STRING, shard_after STRING, moves INT"
-
-
-def _balance_one_collection(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Balancer rounds over one collection's chunk map (a few rows of metadata per chunk)."""
-    shards = sorted(set(pdf["shard"]))
-    lows = pdf["min_empno"].astype("float64").fillna(-math.inf)
-    order = sorted(range(len(pdf)), key=lambda i: (lows.iloc[i], int(pdf["chunk_id"].iloc[i])))
-    owner = {int(pdf["chunk_id"].iloc[i]): pdf["shard"].iloc[i] for i in order}
-    low = {int(pdf["chunk_id"].iloc[i]): lows.iloc[i] for i in order}
-    moves = {cid: 0 for cid in owner}
-    while True:
-        count = {s: 0 for s in shards}
-        for s in owner.values():
-            count[s] += 1
-        fullest = min(shards, key=lambda s: (-count[s], s))
-        emptiest = min(shards, key=lambda s: (count[s], s))
-        if count[fullest] - count[emptiest] <= 1:
-            break
-        moving = min((cid for cid, s in owner.items() if s == fullest), key=lambda cid: (low[cid], cid))
-        owner[moving] = emptiest
-        moves[moving] += 1
-    before = dict(zip(pdf["chunk_id"].astype(int), pdf["shard"]))
-    return pd.DataFrame(
-        {
-            "ns": pdf["ns"].iloc[0],
-            "chunk_id": list(owner),
-            "shard_before": [before[c] for c in owner],
-            "shard_after": [owner[c] for c in owner],
-            "moves": [moves[c] for c in owner],
-        }
+def _balanced(chunks: DataFrame) -> DataFrame:
+    """``ns, chunk_id, shard_before, shard_after, moves`` once the balancer has moved chunks, one at
+    a time, from the fullest to the emptiest shard until their numbers differ by one at most.
+
+    No chunk moves twice, so the moves need not be played through. A shard of n chunks can give
+    at levels n, n - 1, ... and take at levels n, n + 1, ... The i-th move takes the i-th highest
+    giving level and the i-th lowest taking level, and the moves end where these differ by one.
+    Both places follow from the shards' sizes.
+    """
+    sizes = chunks.groupBy("ns", "shard").agg(F.count("*").alias("n"))
+    shards = sizes.groupBy("ns").agg(F.collect_list(F.struct("shard", "n")).alias("shards"), F.sum("n").alias("total"))
+
+    def place(level: Column, sign: int) -> Column:
+        """How many steps other shards take before this one, those of equal level by name."""
+        ahead = F.transform("shards", lambda s: F.greatest(F.lit(0), (s["n"] - level) * sign) + ((s["shard"] < F.col("shard")) & ((s["n"] - level) * sign >= 0)).cast("long"))
+        return F.aggregate(ahead, F.lit(0).cast("long"), lambda a, x: a + x)
+
+    mean = F.col("total") / F.size("shards")
+    order = Window.partitionBy("ns", "shard").orderBy(F.col("min_empno").asc_nulls_first(), "chunk_id")
+    gives = chunks.withColumn("k", F.row_number().over(order)).join(sizes, ["ns", "shard"]).join(shards, "ns").withColumn("high", F.col("n") - F.col("k") + 1)
+    gives = gives.select("ns", "chunk_id", "shard", "high", place(F.col("high"), 1).alias("place"))
+    takes = sizes.join(shards, "ns").filter(F.col("n") < mean)
+    takes = takes.select("ns", "shard", "shards", F.explode(F.sequence("n", F.ceil(mean) - 1)).alias("low"))
+    takes = takes.select("ns", F.col("shard").alias("taker"), "low", place(F.col("low"), -1).alias("place"))
+    moves = (F.col("high") - F.col("low")) > 1
+    return gives.join(takes, ["ns", "place"], "left").select(
+        "ns", "chunk_id", F.col("shard").alias("shard_before"), F.when(moves, F.col("taker")).otherwise(F.col("shard")).alias("shard_after"), F.coalesce(moves.cast("int"), F.lit(0)).alias("moves")
     )
 
 
 def balancer_chunk_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move chunks one at a time from the fullest to the emptiest shard until chunk counts
-    differ by at most one; one balancer per collection (namespace), as a grouped map."""
+    differ by at most one; each collection (namespace) by itself."""
     work = run_dir(spark, "balancer_chunk_moves")
     chunks = read_table(spark, data_dir, "chunks")
-    moved = chunks.groupBy("ns").applyInPandas(_balance_one_collection, BALANCE_SCHEMA)
+    moved = _balanced(chunks)
     moved.write.parquet(f"{work}/moves")
     moved = spark.read.parquet(f"{work}/moves")
     new_map = chunks.join(moved.select("ns", "chunk_id", "shard_after"), ["ns", "chunk_id"]).select(
@@ -357,30 +352,22 @@ SELECT _id, CASE WHEN 3 * below < n THEN 'shard-a' WHEN 3 * below < 2 * n THEN '
 def chunk_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """After a balancer run, the documents and bytes that must travel between shards.
 
-    The balancer's new chunk map is applied to the collection: every document is routed under
-    the old and the new map, the collection is written laid out by its new shard, and one row per
-    (from_shard, to_shard) reports the moved chunks, documents and bytes."""
+    Every document is routed and the collection written laid out by the balancer's new chunk map.
+    One row per (from_shard, to_shard) reports the moved chunks, empty ones too, with their
+    documents and bytes."""
     work = run_dir(spark, "things_chunk_migration")
-    chunks = _chunks(spark, data_dir)
     table = read_table(spark, data_dir, "chunks").filter(F.col("ns") == NS)
-    moved = {
-        r["chunk_id"]: r["shard_after"]
-        for r in table.groupBy("ns").applyInPandas(_balance_one_collection, BALANCE_SCHEMA).collect()
-    }
-    after = [S.Chunk(c.chunk_id, c.min_key, c.max_key, moved.get(c.chunk_id, c.shard)) for c in chunks]
-    routed = _routed(spark, data_dir, chunks).withColumnRenamed("shard", "from_shard")
-    to_shard = F.element_at(F.array(*[F.lit(c.shard) for c in after]), F.array_position(
-        F.array(*[F.lit(c.chunk_id) for c in after]), F.col("chunk_id")).cast("int"))
-    laid = routed.withColumn("to_shard", to_shard)
-    laid.select("_id", "_seq", "doc", "chunk_id", F.col("to_shard").alias("shard")).write.partitionBy("shard").parquet(
-        f"{work}/things"
-    )
-    laid = spark.read.parquet(f"{work}/things").join(
-        spark.createDataFrame([(c.chunk_id, c.shard) for c in chunks], "chunk_id INT, from_shard STRING"), "chunk_id"
-    )
-    movers = laid.filter(F.col("from_shard") != F.col("shard"))
-    return movers.groupBy("from_shard", F.col("shard").alias("to_shard")).agg(
-        F.count_distinct("chunk_id").cast("int").alias("chunks"),
-        F.count(F.lit(1)).alias("docs"),
-        F.sum(F.octet_length("doc")).cast("long").alias("data_bytes"),
+    moved = _balanced(table).select("chunk_id", "shard_before", "shard_after")
+    laid = _routed(spark, data_dir, _chunks(spark, data_dir)).join(moved, "chunk_id")
+    laid.select("_id", "_seq", "doc", "chunk_id", F.col("shard_after").alias("shard")).write.partitionBy("shard").parquet(f"{work}/things")
+    sizes = spark.read.parquet(f"{work}/things").groupBy("chunk_id").agg(F.count("*").alias("docs"), F.sum(F.octet_length("doc")).alias("data_bytes"))
+    return (
+        moved.filter("shard_before != shard_after")
+        .join(sizes, "chunk_id", "left")
+        .groupBy(F.col("shard_before").alias("from_shard"), F.col("shard_after").alias("to_shard"))
+        .agg(
+            F.count("*").cast("int").alias("chunks"),
+            F.coalesce(F.sum("docs"), F.lit(0)).cast("long").alias("docs"),
+            F.coalesce(F.sum("data_bytes"), F.lit(0)).cast("long").alias("data_bytes"),
+        )
     )

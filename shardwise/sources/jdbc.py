@@ -65,8 +65,8 @@ def range_cuts(lower: int, upper: int, partitions: int) -> list[int]:
     n = partitions if (upper - lower >= partitions) else max(1, upper - lower)
     if n <= 1:
         return []
-    stride = upper // n - lower // n
     precise = Fraction(upper, n) - Fraction(lower, n)
+    stride = int(precise)
     lost = (precise - stride) * n / stride
     start = lower + int(_round_half_up(lost / 2 * stride))
     return [start + stride * i for i in range(1, n)]

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+from random import Random
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,21 +98,27 @@ def test_auto_split_matches_direct_simulation(spark, data_root, folder):
     assert got == want
 
 
-def test_balancer_moves_until_even(spark):
-    pdf = pd.DataFrame(
-        {
-            "ns": ["n"] * 7,
-            "chunk_id": [1, 2, 3, 4, 5, 6, 7],
-            "min_empno": [None, 10, 20, 30, 40, 50, 60],
-            "shard": ["a", "a", "a", "a", "a", "b", "c"],
-        }
-    )
-    out = things._balance_one_collection(pdf)
-    after = out.groupby("shard_after").size()
-    assert after.max() - after.min() <= 1
-    # The fullest shard gives away its lowest chunks first.
-    assert list(out.loc[out["moves"] == 1, "chunk_id"]) == [1, 2]
-    assert set(out.loc[out["chunk_id"].isin([1, 2]), "shard_after"]) == {"b", "c"}
+def _balance_one_by_one(chunks):
+    """The balancer played through: the fullest shard gives its lowest chunk to the emptiest."""
+    owner, moves = {c: s for c, _, s in chunks}, dict.fromkeys((c for c, _, _ in chunks), 0)
+    low = {c: -math.inf if k is None else k for c, k, _ in chunks}
+    shards = sorted(set(owner.values()))
+    while True:
+        count = {s: list(owner.values()).count(s) for s in shards}
+        fullest, emptiest = min(shards, key=lambda s: (-count[s], s)), min(shards, key=lambda s: (count[s], s))
+        if count[fullest] - count[emptiest] <= 1:
+            return {c: (owner[c], moves[c]) for c in owner}
+        chunk = min((c for c, s in owner.items() if s == fullest), key=lambda c: (low[c], c))
+        owner[chunk], moves[chunk] = emptiest, moves[chunk] + 1
+
+
+def test_balancer_equals_single_moves(spark):
+    random = Random(7)
+    maps = {f"n{i}": [(c, None if c == 0 else 10 * c, random.choice("aaabbcd"[: 2 + i % 6])) for c in range(random.randint(1, 30))] for i in range(40)}
+    rows = [(ns, *chunk) for ns, chunks in maps.items() for chunk in chunks]
+    found = things._balanced(spark.createDataFrame(rows, "ns STRING, chunk_id INT, min_empno BIGINT, shard STRING")).collect()
+    got = {ns: {r["chunk_id"]: (r["shard_after"], r["moves"]) for r in found if r["ns"] == ns} for ns in maps}
+    assert got == {ns: _balance_one_by_one(chunks) for ns, chunks in maps.items()}
 
 
 def test_split_points_within_error(spark, sf001):

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from shardwise import fs
 from shardwise.operators import transfer
 from shardwise.sources.jdbc import range_cuts
 from shardwise.sources.tables import read_projects
@@ -15,12 +16,13 @@ from shardwise.sources.tables import read_projects
 def test_range_cuts_follow_the_jdbc_stride():
     assert range_cuts(10, 80, 5) == [24, 38, 52, 66]
     assert range_cuts(0, 10, 1) == []
+    assert range_cuts(3, 10, 4) == [6, 7, 8]
 
 
 def _seed(spark, path):
     # Four made-up projects with gapped ids and a null payload.
-    rows = [(1, "Apache Spark", "http://spark.apache.org", "Michael"), (2, "Apache Hive", None, "Andy"),
-            (27, "Apache Kafka", "http://kafka.apache.org", "Justin"), (89, None, None, None)]
+    rows = [(1, "Lantern", "http://lantern.example.org", "Odrel"), (2, "Harbour", None, "Tamsin"),
+            (27, "Granite", "http://granite.example.org", "Miravel"), (89, None, None, None)]
     spark.createDataFrame(rows, "id BIGINT, name STRING, website STRING, manager STRING").write.parquet(path)
 
 
@@ -79,3 +81,19 @@ def test_reads_declare_the_key_not_null(spark, sf001):
         assert [(f.name, f.dataType.simpleString(), f.nullable) for f in df.schema.fields] == [
             ("id", "bigint", False), ("name", "string", True), ("website", "string", True), ("manager", "string", True)
         ]
+
+
+def test_self_append_finishes_what_a_stop_left(spark, scratch):
+    _seed(spark, f"{scratch}/t")
+    whole = transfer.self_append(spark, f"{scratch}/t", f"{scratch}/w").first()
+    rows = read_projects(spark, f"{scratch}/t")
+    rows.filter("id != 91").write.parquet(f"{scratch}/part")  # one appended row is missing
+    fs.write_text(spark, f"{scratch}/w2/append-plan.json", fs.read_text(spark, f"{scratch}/w/append-plan.json"))
+    spark.read.parquet(f"{scratch}/w/snapshot").write.parquet(f"{scratch}/w2/snapshot")
+    assert transfer.self_append(spark, f"{scratch}/part", f"{scratch}/w2").first() == whole
+
+
+def test_self_append_reads_in_parallel(spark, scratch):
+    spark.range(800).selectExpr("id", "'n' name", "'w' website", "'m' manager").repartition(8).write.parquet(f"{scratch}/t")
+    transfer.self_append(spark, f"{scratch}/t", f"{scratch}/w")
+    assert len(fs.data_files(spark, f"{scratch}/w/snapshot")) > 1
