@@ -67,6 +67,12 @@ class Page(HTMLParser):
         elif not self.hidden:
             self.parts.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i)  # as in browsers; unknown sections would be errors
+
+    def updatepos(self, i, j):
+        return j  # line numbers aren't needed, and counting them takes time
+
     def text(self) -> str:
         lines = (" ".join(line.split()) for line in "".join(self.parts).split("\n"))
         return "\n".join(line for line in lines if line)
