@@ -152,12 +152,11 @@ def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty the table keeping its definition, then load the batch into it."""
+    """Load the batch into an emptied table of the same definition; old rows are never read."""
     work = run_dir(spark, "projects_truncate_reload")
     db = f"reload_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE {db} LOCATION '{work}/{db}.db'")
-    _projects(spark, data_dir).writeTo(f"{db}.projects").using("parquet").create()
-    spark.sql(f"TRUNCATE TABLE {db}.projects")
+    spark.createDataFrame([], _projects(spark, data_dir).schema).writeTo(f"{db}.projects").using("parquet").create()
     batch = read_table(spark, data_dir, "project_inserts")
     base = _default_base(spark, None, batch)
     decided = rel.plan_batch_insert(spark.table(f"{db}.projects").select("id"), batch, base)
