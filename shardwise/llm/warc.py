@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from shardwise.llm.arrow import map_slices
 
-_HIDDEN = {"script", "style", "noscript", "template", "head"}
+#: A head needs no place here: all else that shows text ends it, with or without its end tag.
+_HIDDEN = {"script", "style", "noscript", "template"}
 _BREAKS = {"p", "br", "div", "li", "ul", "ol", "tr", "table", "h1", "h2", "h3", "h4", "h5", "h6", "article", "section", "nav", "header", "footer", "blockquote", "pre"}
 _CHARSET = re.compile(r"charset=[\"']?([\w.:-]+)", re.I)
 
@@ -47,7 +48,7 @@ class Page(HTMLParser):
                 pass
         self.in_title = tag == "title" or self.in_title and tag != "body"
         if tag == "body":
-            self.hidden = 0  # a head may lack its end
+            self.hidden = 0  # what the head left open ends with it
         elif tag in _HIDDEN:
             self.hidden += 1
         if tag in _BREAKS:

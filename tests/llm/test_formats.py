@@ -44,13 +44,16 @@ def test_turns_are_ordered_and_repeated_messages_count_once(spark):
 
 
 HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=%s\r\nX-Own: a:b\r\n\r\n"
-#: Made-up pages: one in another charset, odd markup, an unknown charset, no markup, no body.
+#: Made-up pages: one in another charset, odd markup, an unknown charset, no markup, no
+#: body, heads without an end.
 PAGES = {
     "a": (HEAD % b"latin-1", "<html lang=fr><head><title>Un \n titre</title><style>p{}</style></head><body><p>d\xe9j\xe0  vu<script>x()</script><a href='/b?c=1'>l</a></p>fin".encode("latin-1"), "déjà vul\nfin"),
     "b": (HEAD % b"utf-8", "<p>one<![odd part]>two</p><![CDATA[x]]><a href='http://[x'>three</a> &amp; 漢字".encode(), "onetwo\nthree & 漢字"),
     "c": (HEAD % b"no-such", b"plain \xff text", "plain � text"),
     "d": (HEAD % b"utf-8", b"", ""),
     "e": (b"", b"", ""),
+    "f": (HEAD % b"utf-8", b"<html><head><title>T</title><style>p{}</style><p>text<p>more", "text\nmore"),
+    "g": (HEAD % b"utf-8", b"<head><title>T</title><template><p>no</p></template> bare text <b>bold</b>", "bare text bold"),
 }
 
 
