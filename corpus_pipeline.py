@@ -17,7 +17,7 @@ from shardwise.workspace import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in no language that the corpus's labels name, such as texts without letters."""
+    """Drop documents in no language, such as texts without letters; those in several stay."""
     return language.with_known_language(docs)
 
 

@@ -172,10 +172,10 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     return map_slices(docs, work, schema, text, 4 << 20)
 
 
-def with_known_language(docs: DataFrame, model: Model | None = None, least_share: float = 0.3) -> DataFrame:
-    """``docs`` without those in which no language makes up ``least_share`` of the words.
+def with_known_language(docs: DataFrame, model: Model | None = None) -> DataFrame:
+    """``docs`` without those in no language, such as texts without letters.
 
-    Texts without letters go. Without a ``model``, one is fitted to the documents' own ``lang``.
+    Texts in several languages stay, however small the share of each. Without a ``model``, one is
+    fitted to the documents' own ``lang``.
     """
-    found = predict(docs, model or fit(docs))
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select(docs.columns)
+    return predict(docs, model or fit(docs)).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
