@@ -15,13 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardwise.llm.arrow import Words, map_slices, rows_of
+from shardwise.llm.arrow import Words, gather, map_slices, rows_of
 from shardwise.llm.characters import LENGTH, matrix, subsequences
 
 #: The model is fitted on excerpts of so many words from so many documents of each language.
 SAMPLE_DOCS, EXCERPT = 1500, 24
 #: Words that depend on each other; a longer text is a series of such chains.
 CHAIN = 64
+#: Characters of the parts of longer words, as in scripts without blanks, and what neighbours share.
+PART, OVERLAP = LENGTH - 2, 3
 UNKNOWN = "und"
 _BITS = 16
 _REMEMBERED = 500_000
@@ -40,6 +42,11 @@ def _letters(word: str) -> str:
     return word.lower() if word.isalpha() else "".join(filter(str.isalpha, word)).lower()
 
 
+def _parts(word: str) -> list[str]:
+    """The word, or if it is long, overlapping parts that cover it; each is labelled by itself."""
+    return [word] if len(word) <= PART else [word[i : i + PART] for i in range(0, len(word) - OVERLAP, PART - OVERLAP)]
+
+
 def _marginals(likely: np.ndarray, change: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of the labels in chains (chain, place, label), and expected label changes."""
     forward, backward = np.empty_like(likely), np.ones_like(likely)
@@ -65,6 +72,10 @@ class Model:
     change: np.ndarray
     words: Words = field(default_factory=Words)
     known: np.ndarray | None = None
+    #: For each known word its first part and how many it has; for each part its length and the
+    #: distance to what follows it.
+    parts: np.ndarray | None = None
+    sizes: np.ndarray | None = None
 
     def __getstate__(self):
         return {"labels": self.labels, "weights": self.weights, "change": self.change, "words": Words(), "known": None}
@@ -77,17 +88,29 @@ class Model:
         scores[[not w for w in words]] = 0
         return scores.astype(np.float32)
 
-    def shares(self, texts: list[str | None]) -> np.ndarray:
-        """For each text the expected share of its words in each language; 0 without letters."""
+    def labelled(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each word with letters its text, begin and end, and the probability of each language."""
         if self.known is None or len(self.words) > _REMEMBERED:
             self.words, self.known = Words(), np.zeros((0, len(self.labels)), np.float32)
+            self.parts, self.sizes = np.zeros((0, 2), np.int64), np.zeros((0, 2), np.int64)
         numbers, counts = self.words.number(texts)
         if self.words.fresh:
-            self.known = np.concatenate([self.known, self.scores(self.words.fresh)])
+            parts = [_parts(w) for w in self.words.fresh]
+            many = np.array([len(p) for p in parts])
+            self.parts = np.concatenate([self.parts, np.stack([len(self.known) + np.cumsum(many) - many, many], 1)])
+            sizes = [(len(p), len(p) + 1 if p is own[-1] else PART - OVERLAP) for own in parts for p in own]
+            self.sizes = np.concatenate([self.sizes, np.array(sizes)])
+            self.known = np.concatenate([self.known, self.scores([p for own in parts for p in own])])
             self.words.fresh = []
-        likely, text = self.known[numbers], rows_of(counts)
+        first, many = self.parts[numbers].T
+        rows, text = gather(first, many), rows_of(counts)[rows_of(many)]
+        length, distance = self.sizes[rows].T
+        begin = np.cumsum(distance) - distance
+        if len(text):
+            begin = begin - begin[np.searchsorted(text, text)]
+        likely = self.known[rows]
         real = likely.any(1)
-        likely, text = likely[real], text[real]
+        likely, text, begin, end = likely[real], text[real], begin[real], (begin + length)[real]
         place = np.arange(len(text)) - np.searchsorted(text, np.arange(len(texts)))[text]
         first = place % CHAIN == 0
         chain = np.cumsum(first) - 1
@@ -95,8 +118,30 @@ class Model:
         inside = np.zeros(chains.shape[:2], bool)
         chains[chain, place % CHAIN], inside[chain, place % CHAIN] = likely, True
         found = _marginals(chains, np.exp(self.change).astype(np.float32), inside)[0][chain, place % CHAIN] if len(text) else likely
-        total = np.stack([np.bincount(text, found[:, i], len(texts)) for i in range(len(self.labels))], 1)
-        return total / np.maximum(np.bincount(text, minlength=len(texts)), 1)[:, None]
+        return text, begin, end, found
+
+    def shares(self, texts: list[str | None]) -> np.ndarray:
+        """For each text the expected share of its words in each language; 0 without letters."""
+        text, _, _, found = self.labelled(texts)
+        return _shares(text, found, len(texts))
+
+    def spans(self, text: np.ndarray, begin: np.ndarray, end: np.ndarray, found: np.ndarray, texts: int) -> pa.Array:
+        """For each text the runs of words that are most likely in the same language."""
+        label = found.argmax(1)
+        new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(label, prepend=-1) != 0))
+        last = np.append(new[1:], len(text))[: len(new)] - 1
+        # Parts of a long word overlap; a span ends where the next one begins.
+        ends = end[last]
+        same = text[new[1:]] == text[new[:-1]]
+        ends[:-1] = np.where(same, np.minimum(ends[:-1], begin[new[1:]]), ends[:-1])
+        fields = [pa.array(begin[new], pa.int32()), pa.array(ends, pa.int32()), pa.array(np.array(self.labels, object)[label[new]], pa.string())]
+        offsets = np.append(0, np.cumsum(np.bincount(text[new], minlength=texts)))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(fields, ["start", "end", "lang"]))
+
+
+def _shares(text: np.ndarray, found: np.ndarray, texts: int) -> np.ndarray:
+    total = np.stack([np.bincount(text, found[:, i], texts) for i in range(found.shape[1])], 1)
+    return total / np.maximum(np.bincount(text, minlength=texts), 1)[:, None]
 
 
 def fit(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: int = SAMPLE_DOCS, rounds: int = 60, seed: int = 0) -> Model:
@@ -116,7 +161,7 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: in
     rows = docs.filter(draw < chance).select(F.slice(words, start.cast("int"), EXCERPT).alias("words"), F.col(lang).alias("lang")).collect()
     labels = sorted(counts)
     random = np.random.default_rng(seed)
-    excerpts = [([w for w in r["words"] if _letters(w)], labels.index(r["lang"])) for r in sorted(rows, key=lambda r: (r["lang"], r["words"]))]
+    excerpts = [([p for w in r["words"] for p in _parts(w) if _letters(p)][:EXCERPT], labels.index(r["lang"])) for r in sorted(rows, key=lambda r: (r["lang"], r["words"]))]
     excerpts = [e for e in excerpts if e[0]]
     random.shuffle(excerpts)
     half = len(excerpts) // 3 * 2
@@ -152,23 +197,26 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: in
 
 
 def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the share of the text in that language.
+    """``docs`` with ``lang_pred``, ``score``, the share of the text in that language, and ``spans``:
+    ``start, end`` (in code points) and ``lang`` of each passage in one language.
 
     Null texts and texts without a letter are ``und`` with score 0. Columns of those names are
     replaced; rows are independent of each other.
     """
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop("lang_pred", "score", "spans")
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few hundred KB for each language
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        shares = shared.value.shares(batch.column(text).to_pylist())
+        words = shared.value.labelled(batch.column(text).to_pylist())
+        shares = _shares(words[0], words[-1], batch.num_rows)
+        spans = shared.value.spans(*words, batch.num_rows)
         best = shares.argmax(1)
         labels = np.array([*shared.value.labels, UNKNOWN], object)[np.where(shares.any(1), best, -1)]
         return pa.RecordBatch.from_arrays(
-            [*batch.columns, pa.array(labels, pa.string()), pa.array(np.clip(shares[np.arange(len(best)), best].astype(float), 0, 1))], [*batch.schema.names, "lang_pred", "score"]
+            [*batch.columns, pa.array(labels, pa.string()), pa.array(np.clip(shares[np.arange(len(best)), best].astype(float), 0, 1)), spans], [*batch.schema.names, "lang_pred", "score", "spans"]
         )
 
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), "lang_pred string, score double"])
+    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), "lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"])
     return map_slices(docs, work, schema, text, 4 << 20)
 
 
