@@ -6,14 +6,21 @@ import os
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.llm import block_naming, bpe, decontaminate, language, ngram_join, secrets, shards, toxicity
+from shardwise.llm import block_naming, bpe, decontaminate, language, ngram_join, secrets, shards, token_files, toxicity, vector_codes, whitening
 from shardwise.llm.arrow import map_slices
 from shardwise.sources.tables import read_table
+from shardwise.workspace import run_dir
 
 SHARDS = 24
+#: Embeddings are turned into whole numbers of this unit.
+UNITS = 1024
+COMPONENTS = 8
+PARTS, ENTRIES, ROUNDS = 4, 256, 4
+#: Added to token files after each document.
+END_OF_DOCUMENT = 2
 
 
 def tokenizer_file() -> str:
@@ -112,3 +119,53 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal text, and the one of each that stays."""
     return block_naming.copies(read_table(spark, data_dir, "documents")).drop("copy")
+
+
+def _whole_numbers(vectors: DataFrame, limit: int, shift: int = 0) -> DataFrame:
+    """``vectors`` with ``whole``, the embedding in 1024ths rounded down, plus ``shift``. Leaves out
+    embeddings that are null or hold a null, a non-finite value or one of ``limit`` or more."""
+
+    def sound(c: Column) -> Column:
+        return F.coalesce(F.abs(c.cast("double")) < limit, F.lit(False))
+
+    real = vectors.filter(F.coalesce(F.forall("embedding", sound), F.lit(False)))
+    return real.withColumn("whole", F.transform("embedding", lambda c: F.floor(c.cast("double") * UNITS) + shift)).drop("embedding")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading principal components of every embedding, each scaled to unit variance."""
+    rows = _whole_numbers(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), limit=1 << 30, shift=100_000)
+    model = whitening.fit(rows, "whole", COMPONENTS)
+    found, k = whitening.transform(rows, "whole", model), len(model.variances)
+    shares = F.array(*(F.lit(float(v / model.total)) for v in model.variances)).cast("array<double>")
+    each = found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id",
+        (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("at")).alias("explained"),
+        F.lit(whitening.identity_error(found, model.n, k)).alias("identity_error"),
+    )
+
+
+def vector_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as a code of four bytes, with the error of each code and of each label."""
+    rows = _whole_numbers(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"), limit=vector_codes.LIMIT // UNITS)
+    books = vector_codes.fit(rows, "whole", "vec_id", PARTS, ENTRIES, ROUNDS)
+    folder = f"{run_dir(spark, 'vector-code-table')}/codes"
+    vector_codes.encode(rows, "whole", books).write.parquet(folder)
+    coded = spark.read.parquet(folder)
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", code.alias("code"), "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents as Arrow files, and where each document stands in them."""
+    folder = run_dir(spark, "token-files")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    token_files.write(docs, tokenizer_file(), folder, END_OF_DOCUMENT)
+    found = token_files.read(spark, folder)
+    return found.select("doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
