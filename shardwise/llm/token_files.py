@@ -3,8 +3,9 @@
 All documents, in order of their id, form one stream of tokens that is cut into sequences. Each file
 holds a range of documents in record batches with three columns:
 
-- ``ids``: a sequence, ``fixed_size_list<uint32>``;
-- ``mask``: 1 for each token and 0 for padding, which only a file's last sequence has;
+- ``ids``: a sequence, a fixed-size list of 16-bit numbers if they can hold the whole vocabulary,
+  else of 32-bit ones;
+- ``mask``: true for each token and false for padding, which only a file's last sequence has;
 - ``documents``: the documents that start in the sequence, and where.
 
 Every batch but the last has the same number of sequences, so any sequence can be found and used
@@ -43,15 +44,18 @@ class WordEncoder:
     For tokenizers that never join text across white space and drop the white space itself.
     """
 
-    def __init__(self, spec: str):
+    def __init__(self, spec: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        largest = max(self.tokenizer.get_vocab(with_added_tokens=True).values(), default=0)
+        self.type = np.uint16 if max(largest, end_id) < 1 << 16 else np.uint32
+        self.end_id = end_id
         self.forget()
 
     def forget(self) -> None:
         self.words = Words()
-        self.ends, self.tokens = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self.ends, self.tokens = np.zeros(1, np.int64), np.zeros(0, self.type)
 
     def _learn(self) -> None:
         fresh, self.words.fresh = self.words.fresh, []
@@ -60,10 +64,10 @@ class WordEncoder:
             found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             counts = np.bincount(np.array(found.word_ids, np.int64), minlength=len(part))
             self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(counts)]
-            self.tokens = np.r_[self.tokens, np.array(found.ids, np.uint32)]
+            self.tokens = np.r_[self.tokens, np.array(found.ids, self.type)]
 
-    def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts one after the other, each with ``end_id`` at its end, and where they start."""
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts one after the other, each with the end id after it, and where they start."""
         if len(self.words) > REMEMBERED_WORDS:
             self.forget()
         words, per_text = self.words.number(texts)
@@ -72,7 +76,7 @@ class WordEncoder:
         counts = self.ends[words + 1] - self.ends[words]
         sizes = np.diff(np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum(per_text)]])
         ends = np.cumsum(sizes + 1)
-        ids = np.full(ends[-1] if len(ends) else 0, end_id, np.uint32)
+        ids = np.full(ends[-1] if len(ends) else 0, self.end_id, self.type)
         inside = np.ones(len(ids), bool)
         inside[ends - 1] = False
         ids[inside] = self.tokens[gather(self.ends[words], counts)]
@@ -80,21 +84,21 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=2)
-def _encoder(spec: str) -> WordEncoder:
-    return WordEncoder(spec)
+def _encoder(spec: str, end_id: int) -> WordEncoder:
+    return WordEncoder(spec, end_id)
 
 
 class _Writer:
     """One file; takes tokens in pieces of any size."""
 
-    def __init__(self, path: str, length: int, id_type: pa.DataType):
+    def __init__(self, path: str, length: int, token_type: type, id_type: pa.DataType):
         where, inner = fs.FileSystem.from_uri(path)
         where.create_dir(os.path.dirname(inner), recursive=True)
-        self.id_type, self.length, self.count, self.documents = id_type, length, 0, 0
+        self.token_type, self.id_type, self.length, self.count, self.documents = token_type, id_type, length, 0, 0
         self.kept: list[np.ndarray] = []
         self.open, self.starts, self.names = 0, [], []
         document = pa.struct([("doc_id", id_type), ("at", pa.int32())])
-        self.schema = pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("documents", pa.list_(document))])
+        self.schema = pa.schema([("ids", pa.list_(pa.from_numpy_dtype(token_type), length)), ("mask", pa.list_(pa.bool_(), length)), ("documents", pa.list_(document))])
         self.sink = where.open_output_stream(inner)
         self.file = pa.ipc.new_file(self.sink, self.schema)
 
@@ -111,9 +115,8 @@ class _Writer:
         size = sequences * self.length
         ids, starts, names = np.concatenate(self.kept), np.concatenate(self.starts), pa.concat_arrays(self.names)
         used = min(size, len(ids))
-        mask = np.zeros(size, np.uint8)
-        mask[:used] = 1
-        padded = np.zeros(size, np.uint32)
+        mask = np.arange(size) < used
+        padded = np.zeros(size, self.token_type)
         padded[:used] = ids[:used]
         here = int(np.searchsorted(starts, used))
         found = pa.StructArray.from_arrays([names[:here].cast(self.id_type), pa.array((starts[:here] % self.length).astype(np.int32))], fields=list(self.schema.field("documents").type.value_type))
@@ -145,11 +148,11 @@ def write(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, length
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer, path = None, f"{folder}/{uuid.uuid4().hex}.arrow"
+        encoder, writer, path = _encoder(spec, end_id), None, f"{folder}/{uuid.uuid4().hex}.arrow"
         for batch in batches:
             for part in slices(batch, "text", _SLICE):
-                writer = writer or _Writer(path, length, batch.schema.field("doc_id").type)
-                writer.add(*_encoder(spec).encode(part.column("text").to_pylist(), end_id), part.column("doc_id"))
+                writer = writer or _Writer(path, length, encoder.type, batch.schema.field("doc_id").type)
+                writer.add(*encoder.encode(part.column("text").to_pylist()), part.column("doc_id"))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": path, "documents": writer.documents, "tokens": writer.count}])
@@ -165,7 +168,7 @@ def _documents(batches: Iterator[pa.RecordBatch], start: int) -> Iterator[tuple[
     for batch in batches:
         length = batch.schema.field("ids").type.list_size
         lists, ids = batch.column("documents"), batch.column("ids").flatten().to_numpy()
-        ids = ids[: int(batch.column("mask").flatten().to_numpy().sum())]
+        ids = ids[: batch.column("mask").flatten().true_count]
         found = lists.flatten()
         first = np.repeat(np.arange(batch.num_rows), lists.value_lengths().to_numpy()) * length + found.field("at").to_numpy()
         data = memoryview(ids.astype("<u4", copy=False)).cast("B")
@@ -214,8 +217,8 @@ def open_file(path: str) -> pa.ipc.RecordBatchFileReader:
     return pa.ipc.open_file(pa.memory_map(inner) if isinstance(where, fs.LocalFileSystem) else where.open_input_file(inner))
 
 
-def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[np.ndarray, np.ndarray]:
+def sequence(file: pa.ipc.RecordBatchFileReader, number: int) -> tuple[pa.Array, pa.BooleanArray]:
     """Ids and mask of one sequence, as views of the file's memory."""
     batch, length = file.get_batch(number // BATCH), file.schema.field("ids").type.list_size
     at = number % BATCH * length
-    return tuple(batch.column(c).flatten().to_numpy()[at : at + length] for c in ("ids", "mask"))
+    return tuple(batch.column(c).flatten().slice(at, length) for c in ("ids", "mask"))

@@ -51,8 +51,8 @@ def test_any_sequence_is_a_view_of_the_file(spark, tokenizer, tmp_path):
             for number in {0, count // 2, count - 1}:
                 ids, mask = token_files.sequence(file, number)
                 own = stream[at : at + tokens][16 * number : 16 * (number + 1)]
-                assert ids[: len(own)].tolist() == own.tolist() and mask.tolist() == [1] * len(own) + [0] * (16 - len(own))
-                assert not ids.flags.owndata and not ids.flags.writeable
+                assert ids[: len(own)].to_pylist() == own.tolist() and mask.to_pylist() == [True] * len(own) + [False] * (16 - len(own))
+                assert np.shares_memory(ids.to_numpy(), token_files.sequence(file, number)[0].to_numpy())
         at += tokens
     assert at == len(stream)
 
