@@ -10,6 +10,7 @@ price held as the string "12000" is never read as the number 12000.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,15 @@ from pyspark.sql import functions as F
 _SIMPLE_NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed a single time, however often ``use`` refers to it.
+
+    Spark repeats a shared expression inside conditions, which for parsed JSON means parsing the
+    text again and again. The variable of a higher-order function holds its result instead.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def parse_object(doc: Column) -> Column:
     """The document as a VARIANT when its text is one JSON object, else NULL."""
     return F.when(doc.rlike(r"^\s*\{"), parse_value(doc))
@@ -31,9 +41,12 @@ def parse_value(doc: Column) -> Column:
     Spark's parser stops after the first complete value, whatever follows. So the text is read
     as the first element of an array in which a mark has to come second and last.
     """
-    v = F.try_parse_json(F.concat(F.lit("["), doc, F.lit(f', "{_END}"]')))
-    alone = F.try_variant_get(v, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(v, "$[2]", "variant").isNull()
-    return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+
+    def first(v: Column) -> Column:
+        alone = F.try_variant_get(v, "$[1]", "string").eqNullSafe(F.lit(_END)) & F.try_variant_get(v, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(v, "$[0]", "variant"))
+
+    return once(F.try_parse_json(F.concat(F.lit("["), doc, F.lit(f', "{_END}"]'))), first)
 
 
 def field_path(name: str) -> str:
@@ -50,26 +63,26 @@ def field(v: Column, name: str) -> Column:
 
 def json_type(x: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'object' or 'array'; NULL for an absent value."""
-    s = F.schema_of_variant(x)
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
+    return once(
+        F.schema_of_variant(x),
+        lambda s: F.when(s.isNull(), F.lit(None).cast("string"))
         .when(s == "STRING", F.lit("string"))
         .when(s == "BOOLEAN", F.lit("boolean"))
         .when(s == "VOID", F.lit("null"))
         .when(s.startswith("OBJECT"), F.lit("object"))
         .when(s.startswith("ARRAY"), F.lit("array"))
-        .otherwise(F.lit("number"))
+        .otherwise(F.lit("number")),
     )
 
 
 def as_string(x: Column) -> Column:
     """The value when it is a JSON string, else NULL."""
-    return F.when(json_type(x) == "string", F.try_variant_get(x, "$", "string"))
+    return once(x, lambda v: F.when(json_type(v) == "string", F.try_variant_get(v, "$", "string")))
 
 
 def as_number(x: Column) -> Column:
     """The value as a double when it is a JSON number, else NULL."""
-    return F.when(json_type(x) == "number", F.try_variant_get(x, "$", "double"))
+    return once(x, lambda v: F.when(json_type(v) == "number", F.try_variant_get(v, "$", "double")))
 
 
 def string_field(v: Column, name: str) -> Column:
@@ -95,15 +108,16 @@ def match_key(x: Column) -> Column:
     Numbers compare numerically (1101 equals 1101.0), strings exactly; JSON null and absent
     values give NULL, so they never match.
     """
-    t = json_type(x)
+    return once(x, lambda v: once(json_type(v), lambda t: _match_key(v, t)))
+
+
+def _match_key(x: Column, t: Column) -> Column:
+    # Whole numbers are written in full, whether the text has them as 10000000000000000 or 1e16.
     double = F.try_variant_get(x, "$", "double") + F.lit(0.0)
-    # Whole numbers are written in full: as doubles, those beyond 2^53 would fall together.
-    num = F.when(F.schema_of_variant(x) == "BIGINT", F.try_variant_get(x, "$", "long").cast("string")).when(
-        (F.abs(double) < 2**53) & (double == F.floor(double)), double.cast("long").cast("string")
-    ).otherwise(double.cast("string"))
+    whole = F.when(double == F.floor(double), F.try_variant_get(x, "$", "decimal(38,0)"))
     return (
         F.when(t == "string", F.concat(F.lit("s:"), F.try_variant_get(x, "$", "string")))
-        .when(t == "number", F.concat(F.lit("n:"), num))
+        .when(t == "number", F.concat(F.lit("n:"), F.coalesce(whole.cast("string"), double.cast("string"))))
         .when(t == "boolean", F.concat(F.lit("b:"), F.to_json(x)))
         .when(t.isin("object", "array"), F.concat(F.lit("j:"), F.to_json(x)))
     )

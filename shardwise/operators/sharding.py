@@ -21,33 +21,26 @@ from shardwise.functions import json_doc as J
 
 def key_of(doc: Column, field: str = "empno") -> Column:
     """Numeric routing key: -inf for missing/null, the number, +inf for any other value."""
-    x = J.field(J.parse_object(doc), field)
-    t = J.json_type(x)
-    return (
-        F.when(x.isNull() | (t == "null"), F.lit(float("-inf")))
-        .when(t == "number", F.try_variant_get(x, "$", "double"))
-        .otherwise(F.lit(float("inf")))
-    )
+
+    def key(x: Column) -> Column:
+        t = F.coalesce(J.json_type(x), F.lit("null"))
+        number = F.when(t == "number", F.try_variant_get(x, "$", "double"))
+        return F.coalesce(number, F.when(t == "null", F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
+
+    return J.once(J.field(J.parse_object(doc), field), key)
 
 
 def key_parts(doc: Column, field: str = "empno") -> Column:
     """Full shard-key order as a struct (class, number, text) without nulls: class 0 missing
     or null, 1 number, 2 string (by code point), 3 anything else (by its JSON text)."""
-    x = J.field(J.parse_object(doc), field)
-    t = J.json_type(x)
-    cls = (
-        F.when(x.isNull() | (t == "null"), F.lit(0))
-        .when(t == "number", F.lit(1))
-        .when(t == "string", F.lit(2))
-        .otherwise(F.lit(3))
-    )
-    num = F.when(t == "number", F.try_variant_get(x, "$", "double") + F.lit(0.0)).otherwise(F.lit(0.0))
-    txt = (
-        F.when(t == "string", F.try_variant_get(x, "$", "string"))
-        .when(cls == 3, F.to_json(x))
-        .otherwise(F.lit(""))
-    )
-    return F.struct(cls.alias("cls"), num.alias("num"), txt.alias("txt"))
+
+    def parts(x: Column, t: Column) -> Column:
+        cls = F.when(t == "null", 0).when(t == "number", 1).when(t == "string", 2).otherwise(3)
+        num = F.when(t == "number", F.try_variant_get(x, "$", "double") + F.lit(0.0)).otherwise(F.lit(0.0))
+        txt = F.when(t == "string", F.try_variant_get(x, "$", "string")).when(~t.isin("null", "number"), F.to_json(x)).otherwise(F.lit(""))
+        return F.struct(cls.alias("cls"), num.alias("num"), txt.alias("txt"))
+
+    return J.once(J.field(J.parse_object(doc), field), lambda x: J.once(F.coalesce(J.json_type(x), F.lit("null")), lambda t: parts(x, t)))
 
 
 @dataclass(frozen=True)
@@ -99,7 +92,8 @@ def route(df: DataFrame, chunks: list[Chunk], key_col: str = "key") -> DataFrame
     """Add ``chunk_id`` and ``shard`` for each row's routing key."""
     rows = [(i, c.chunk_id, c.shard) for i, c in enumerate(chunks)]
     table = df.sparkSession.createDataFrame(rows, "__chunk_idx INT, chunk_id INT, shard STRING")
-    return chunk_index(df, key_col, chunks).join(table, "__chunk_idx").drop("__chunk_idx")
+    # A left join: an inner one would filter on the index first and so compute every key twice.
+    return chunk_index(df, key_col, chunks).join(table, "__chunk_idx", "left").drop("__chunk_idx")
 
 
 def overlapping(chunks: list[Chunk], lo: float, hi: float) -> list[Chunk]:

@@ -164,36 +164,6 @@ def truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"{db}.projects")
 
 
-def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the table with its definition, load projects into it (rows with a value over 255
-    characters are set aside, never cut) and report the columns."""
-    work = run_dir(spark, "projects_create_table")
-    db = f"create_{uuid.uuid4().hex[:10]}"
-    spark.sql(f"CREATE DATABASE {db} LOCATION '{work}/{db}.db'")
-    spark.sql(
-        f"""CREATE TABLE {db}.projects (
-              id BIGINT NOT NULL,
-              name VARCHAR(255),
-              website VARCHAR(255),
-              manager VARCHAR(255))
-            USING parquet"""
-    )
-    rows = _projects(spark, data_dir)
-    too_long = F.lit(False)
-    for c in rel.PAYLOAD:
-        too_long = too_long | F.coalesce(F.char_length(c) > rel.MAX_CHARS, F.lit(False))
-    rows = rows.withColumn("__too_long", too_long).persist()
-    rows.filter("__too_long").drop("__too_long").write.parquet(f"{work}/set_aside")
-    rows.filter(~F.col("__too_long")).select("id", *rel.PAYLOAD).write.insertInto(f"{db}.projects")
-    rows.unpersist()
-    described = spark.sql(f"DESCRIBE TABLE {db}.projects").collect()
-    nullable = {c.name: c.nullable for c in spark.catalog.listColumns(f"{db}.projects")}
-    out = []
-    for i, r in enumerate(x for x in described if x.col_name and not x.col_name.startswith("#")):
-        out.append((i + 1, r.col_name, r.data_type, bool(nullable.get(r.col_name, True)) and r.col_name != "id"))
-    return spark.createDataFrame(out, "position INT, column_name STRING, data_type STRING, nullable BOOLEAN")
-
-
 def drop_table_if_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop a table twice and then its database, each tolerating absence."""
     work = run_dir(spark, "drop_table_if_exists")

@@ -99,10 +99,7 @@ def test_parallel_append_counts(spark, data_dir):
     assert r["max_id_after"] > hi
 
 
-def test_create_and_drop(spark, data_dir):
-    cols = [tuple(r) for r in projects.create_table(spark, data_dir).collect()]
-    assert cols == [(1, "id", "bigint", False), (2, "name", "varchar(255)", True),
-                    (3, "website", "varchar(255)", True), (4, "manager", "varchar(255)", True)]
+def test_drop_tolerates_absence(spark, data_dir):
     steps = [(r["step"], r["existed"]) for r in projects.drop_table_if_exists(spark, data_dir).orderBy("step").collect()]
     assert steps == [(1, True), (2, False), (3, True)]
 
