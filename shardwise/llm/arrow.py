@@ -14,15 +14,20 @@ from shardwise.workspace import ensure_importable
 SLICE_BYTES = 8 << 20
 
 
-def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
+def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, text: str = "text", slice_bytes: int = SLICE_BYTES, end: Callable[[], None] | None = None) -> DataFrame:
     """``work`` applied to slices of about ``slice_bytes`` of text, so that a batch of very long
-    documents never needs more memory than its longest document and one slice."""
+    documents never needs more memory than its longest document and one slice. ``end`` is called
+    when a task is done: Spark keeps its Python workers, and what they remember with them."""
     ensure_importable(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, text, slice_bytes):
-                yield work(part)
+        try:
+            for batch in batches:
+                for part in slices(batch, text, slice_bytes):
+                    yield work(part)
+        finally:
+            if end:
+                end()
 
     return df.mapInArrow(run, schema)
 

@@ -86,9 +86,9 @@ def copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **option
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, that with the smallest doc_id."""
     found = copies(docs)
-    dropped = found.filter("not kept").select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha")).distinct()
+    dropped = found.filter("not kept").select(F.col("doc_id").alias("__dropped_id"), F.col("text_sha256").alias("__dropped_sha")).distinct()
     sha = F.sha2(normalised("text"), 256)
-    left = docs.join(dropped, [F.col("doc_id").eqNullSafe(F.col("id")), sha == F.col("sha")], "left_anti")
+    left = docs.join(dropped, [F.col("doc_id").eqNullSafe(F.col("__dropped_id")), sha == F.col("__dropped_sha")], "left_anti")
     if found.filter("kept and copy > 1").isEmpty():
         return left.select(docs.columns)
-    return left.withColumn("sha", sha).dropDuplicates(["doc_id", "sha"]).select(docs.columns)
+    return left.withColumn("__sha", sha).dropDuplicates(["doc_id", "__sha"]).select(docs.columns)

@@ -272,7 +272,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", ids: str =
         column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(found, pa.int32()))
         return pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, ids])
 
-    return map_slices(docs, work, _with(docs, f"{ids} array<int>"), text)
+    return map_slices(docs, work, _with(docs, f"{ids} array<int>"), text, end=lambda: load(spec).forget())
 
 
 def decode(docs: DataFrame, tokenizer_file: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:

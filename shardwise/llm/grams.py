@@ -7,8 +7,6 @@ import pyarrow as pa
 
 from shardwise.llm.arrow import rows_of, text_bytes
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)  # any odd number has an inverse modulo 2^64
-_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
 def byte_table(separators: bytes) -> np.ndarray:
@@ -34,25 +32,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_kept: dict[np.uint64, np.ndarray] = {}
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    """1, base, base^2, ... modulo 2^64; a worker keeps those of a common batch."""
-    if base in _kept and len(_kept[base]) >= n:
-        return _kept[base][:n]
-    powers = np.full(n, base, np.uint64)
-    powers[:1] = 1
-    powers = np.multiply.accumulate(powers)
-    if n <= 1 << 22:
-        _kept[base] = powers
-    return powers
-
-
 def words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of all texts, and how many words each text has.
 
-    A word's hash is a polynomial over its bytes, taken from running sums over the whole batch.
+    Every byte, together with its place in the word, stands for a random number; a word's hash is
+    their sum, taken from running sums over the whole batch.
     """
     data, offsets = text_bytes(texts)
     data = table[data]
@@ -64,9 +48,10 @@ def words(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ends = inside.copy()
     ends[:-1] &= ~inside[1:] | starts[1:]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    place = np.arange(1, len(data) + 1, dtype=np.uint64) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)])).astype(np.uint64)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data.astype(np.uint64) * _powers(_BASE, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(data) + 1)[starts] + (ends - starts).astype(np.uint64))
+    np.cumsum(mix(place << np.uint64(8) | data), out=sums[1:])
+    hashes = mix(sums[ends] - sums[starts])
     return hashes, np.diff(np.searchsorted(starts, offsets))
 
 

@@ -50,7 +50,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return map_slices(docs, work, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string", slice_bytes=4 << 20)
+    return map_slices(docs, work, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string", slice_bytes=4 << 20, end=lambda: bpe.load(spec).forget())
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,8 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labels."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").withColumn("held_out", _held_out(5, 0))
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.fit(docs.filter("not held_out").join(labels, "doc_id"))
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~_held_out(5, 0))
+    model = toxicity.fit(toxicity.labelled_sample(docs.select("doc_id", "text"), labels))
     return toxicity.predict(docs, model).select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -47,8 +47,8 @@ def _parts(word: str) -> list[str]:
     return [word] if len(word) <= PART else [word[i : i + PART] for i in range(0, len(word) - OVERLAP, PART - OVERLAP)]
 
 
-def _marginals(likely: np.ndarray, change: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of the labels in chains (chain, place, label), and expected label changes."""
+def _marginals(likely: np.ndarray, change: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Probabilities of the labels in chains (chain, place, label), and the messages from before and after."""
     forward, backward = np.empty_like(likely), np.ones_like(likely)
     forward[:, 0] = likely[:, 0]
     for t in range(1, likely.shape[1]):
@@ -59,10 +59,17 @@ def _marginals(likely: np.ndarray, change: np.ndarray, real: np.ndarray) -> tupl
         backward[:, t] = np.where(real[:, t + 1, None], after / after.sum(1, keepdims=True), 1)
     both = forward * backward
     both /= both.sum(2, keepdims=True)
-    pairs = forward[:, :-1, :, None] * change * (likely * backward)[:, 1:, None, :] if likely.shape[1] <= 2 * EXCERPT else None
-    if pairs is not None:
-        pairs = (pairs / pairs.sum((2, 3), keepdims=True) * real[:, 1:, None, None]).sum((0, 1))
-    return both, pairs
+    return both, forward, likely * backward
+
+
+def _changes(forward: np.ndarray, after: np.ndarray, change: np.ndarray, real: np.ndarray) -> np.ndarray:
+    """How often each label is expected to follow each other one, from what ``_marginals`` returns."""
+    expected = np.zeros_like(change)
+    for t in range(forward.shape[1] - 1):
+        before, then = forward[:, t], after[:, t + 1]
+        whole = ((before @ change) * then).sum(1)
+        expected += change * ((before * (real[:, t + 1] / whole)[:, None]).T @ then)
+    return expected
 
 
 @dataclass
@@ -80,6 +87,10 @@ class Model:
     def __getstate__(self):
         return {"labels": self.labels, "weights": self.weights, "change": self.change, "words": Words(), "known": None}
 
+    def forget(self) -> None:
+        """Give up the memory of words met so far."""
+        self.words, self.known, self.parts, self.sizes = Words(), None, None, None
+
     def scores(self, words: list[str]) -> np.ndarray:
         """Per word how likely each label makes it (the largest is 1); 0 for words without letters."""
         words = [_letters(w) for w in words]
@@ -148,17 +159,18 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: in
     """Train on about ``sample_docs`` documents of each language, chosen by a hash of the text.
 
     An excerpt of each is used, from a random place. Half of the training chains are two excerpts
-    joined, so that changes of language occur. Rows without text or language are left out.
+    joined, so that changes of language occur. Rows without text or language are left out; without
+    any others the model has no labels.
     """
     docs = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
     counts = {r[0]: r[1] for r in docs.groupBy(lang).count().collect()}
     if not counts:
-        raise ValueError("no labelled documents to learn from")
+        return Model([], np.zeros((1 << _BITS, 0), np.float32), np.zeros((0, 0)))
     chance = F.element_at(F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, sample_docs / n)))), F.col(lang))
     draw = F.pmod(F.xxhash64(F.lit(seed), text), F.lit(1 << 20)) / (1 << 20)
     words = F.split(text, r"\s+")
     start = 1 + F.pmod(F.xxhash64(text), F.greatest(F.size(words) - EXCERPT, F.lit(1)))
-    rows = docs.filter(draw < chance).select(F.slice(words, start.cast("int"), EXCERPT).alias("words"), F.col(lang).alias("lang")).collect()
+    rows = docs.filter(draw < chance).select(F.slice(words, start.cast("int"), EXCERPT).alias("words"), F.col(lang).alias("lang")).distinct().collect()
     labels = sorted(counts)
     random = np.random.default_rng(seed)
     excerpts = [([p for w in r["words"] for p in _parts(w) if _letters(p)][:EXCERPT], labels.index(r["lang"])) for r in sorted(rows, key=lambda r: (r["lang"], r["words"]))]
@@ -183,7 +195,8 @@ def fit(docs: DataFrame, text: str = "text", lang: str = "lang", sample_docs: in
     for step in range(1, rounds + 1):
         scores = weights[features].sum(1)
         likely = np.where(real[:, :, None], np.exp(scores - scores.max(1, keepdims=True))[word] + 1e-12, 1)
-        found, pairs = _marginals(likely, np.exp(change), real)
+        found, *messages = _marginals(likely, np.exp(change), real)
+        pairs = _changes(*messages, np.exp(change), real)
         error = (found - truth)[real]
         per_word = np.stack([np.bincount(word[real], error[:, i], len(features)) for i in range(len(labels))], 1)
         flat = features.ravel()
@@ -200,10 +213,13 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, ``score``, the share of the text in that language, and ``spans``:
     ``start, end`` (in code points) and ``lang`` of each passage in one language.
 
-    Null texts and texts without a letter are ``und`` with score 0. Columns of those names are
-    replaced; rows are independent of each other.
+    Null texts and texts without a letter are ``und`` with score 0, and so are all if the model has
+    no labels. Columns of those names are replaced; rows are independent of each other.
     """
     docs = docs.drop("lang_pred", "score", "spans")
+    if not model.labels:
+        nothing = F.array().cast("array<struct<start:int,end:int,lang:string>>")
+        return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), nothing.alias("spans"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a few hundred KB for each language
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -217,13 +233,16 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         )
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), "lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"])
-    return map_slices(docs, work, schema, text, 4 << 20)
+    return map_slices(docs, work, schema, text, 4 << 20, end=lambda: shared.value.forget())
 
 
 def with_known_language(docs: DataFrame, model: Model | None = None) -> DataFrame:
     """``docs`` without those in no language, such as texts without letters.
 
     Texts in several languages stay, however small the share of each. Without a ``model``, one is
-    fitted to the documents' own ``lang``.
+    fitted to the documents' own ``lang``; if they have none, all texts with a letter stay.
     """
-    return predict(docs, model or fit(docs)).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    model = model or fit(docs)
+    if not model.labels:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    return predict(docs, model).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)

@@ -167,7 +167,8 @@ def _groups(entries: DataFrame, sets: DataFrame) -> DataFrame:
     links = freeze(_links(_pairs(entries.join(hubs, "gram").filter("set_id != hub.set_id"), "hub"), sets))
     placed = _placed(entries, connected_components(links))
 
-    usual = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.mode("component").alias("usual"), F.count("*").alias("rows")).filter("low != high")
+    sizes = placed.groupBy("gram", "component").agg(F.count("*").alias("rows"))
+    usual = sizes.groupBy("gram").agg(F.count("*").alias("components"), F.max_by("component", F.struct("rows", "component")).alias("usual"), F.sum("rows").alias("rows")).filter("components > 1")
     return connected_components(links.unionAll(_multiply(freeze(placed.join(usual.select("gram", "usual", "rows"), "gram")), sets)))
 
 
@@ -209,8 +210,9 @@ def _product(table: pa.Table) -> pa.Table:
     for at in range(0, len(y_id), step):
         inside = slice(*np.searchsorted(y_row, [at, at + step]))
         overlap = np.zeros(len(x_id) * step, np.int64)
-        for i in range(inside.start, inside.stop, step_ := 1 << 16):
-            some = slice(i, min(i + step_, inside.stop))
+        matches = np.cumsum(hits[inside])
+        cuts = inside.start + np.searchsorted(matches, np.arange(0, matches[-1] if len(matches) else 0, DENSE_CELLS), "right")
+        for some in map(slice, cuts, np.r_[cuts[1:], inside.stop]):
             cells = np.repeat((y_row[some] - at) * len(x_id), hits[some]) + x_row[gather(low[some], hits[some])]
             overlap += np.bincount(cells, minlength=len(overlap))
         y, x = np.nonzero(overlap.reshape(step, len(x_id)))

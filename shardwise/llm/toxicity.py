@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardwise.llm.arrow import gather, map_slices, rows_of
+from shardwise.workspace import freeze
 
 #: The model is fitted on about so many documents of each label, of up to so many characters.
 SAMPLE_DOCS, SAMPLE_CHARS = 2500, 20_000
@@ -209,9 +210,14 @@ def _telling(toxic: list[Passages], clean: list[Passages]) -> np.ndarray:
 
 
 def train(toxic: list[list[str]], clean: list[list[str]], landmarks: int = LANDMARKS, rounds: int = 3, seed: int = 0) -> Model:
-    """A model from toxic and clean documents, each a list of its words, or longer parts, in order."""
+    """A model from toxic and clean documents, each a list of its words, or longer parts, in order.
+
+    Without letters in documents of both kinds nothing can be learned: every score is then near 0.
+    """
     random = np.random.default_rng(seed)
     toxic, clean = ([p for words in docs for p in [Passages([" ".join(words)])] if len(p.text)] for docs in (toxic, clean))
+    if not toxic or not clean:
+        return Model(np.zeros(1 << _BITS, np.float32), -10.0)
     worst = _telling(toxic, clean)
     usual = []
     for p in clean:
@@ -258,13 +264,28 @@ def train(toxic: list[list[str]], clean: list[list[str]], landmarks: int = LANDM
     return model
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", label: str = "toxic", sample_docs: int = SAMPLE_DOCS, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` for about ``sample_docs`` ids of each label, with the label.
+
+    Ids are chosen by their hash from the narrow table of labels and sent to the texts, which
+    are read once and never shuffled. Labels without an id, or other than 0 and 1, are left out.
+    """
+    labels = labels.select(doc_id, label).filter(F.col(doc_id).isNotNull() & F.col(label).isin(0, 1))
+    counts = {r[0]: r[1] for r in labels.groupBy(F.col(label).cast("int")).count().collect()}
+    draw = F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(1 << 20)) / (1 << 20)
+    chance = F.when(F.col(label) == 1, sample_docs / counts.get(1, 1)).otherwise(sample_docs / counts.get(0, 1))
+    chosen = labels.filter(draw < chance).distinct()  # twice sample_docs ids, more or less
+    return freeze(docs.drop(label).join(F.broadcast(chosen), doc_id))
+
+
 def fit(docs: DataFrame, text: str = "text", label: str = "toxic", sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS, seed: int = 0) -> Model:
     """Train on about ``sample_docs`` documents of each label (1: toxic, 0: clean), chosen by a hash
-    of the text and each text once. Rows without text or label, and longer texts, are left out."""
+    of the text and each text once. Rows without text or label, and longer texts, are left out.
+    Without documents of both kinds the model scores every text near 0."""
     docs = docs.filter(F.col(text).isNotNull() & F.col(label).isin(0, 1) & (F.char_length(text) <= sample_chars))
     counts = {r[0]: r[1] for r in docs.groupBy(F.col(label).cast("int")).count().collect()}
     if len(counts) < 2:
-        raise ValueError("labelled documents of both kinds are needed")
+        return train([], [])
     draw = F.pmod(F.xxhash64(F.lit(seed), text), F.lit(1 << 20)) / (1 << 20)
     chance = F.when(F.col(label) == 1, sample_docs / counts[1]).otherwise(sample_docs / counts[0])
     rows = docs.filter(draw < chance).select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).distinct().collect()
