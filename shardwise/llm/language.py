@@ -20,8 +20,6 @@ from shardwise.llm.characters import LENGTH, matrix, subsequences
 
 #: The model is fitted on excerpts of so many words from so many documents of each language.
 SAMPLE_DOCS, EXCERPT = 1500, 24
-#: Words that depend on each other; a longer text is a series of such chains.
-CHAIN = 64
 #: Characters of the parts of longer words, as in scripts without blanks, and what neighbours share.
 PART, OVERLAP = LENGTH - 2, 3
 UNKNOWN = "und"
@@ -72,6 +70,27 @@ def _changes(forward: np.ndarray, after: np.ndarray, change: np.ndarray, real: n
     return expected
 
 
+def _along_texts(likely: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> np.ndarray:
+    """Probabilities of the labels for the words of whole texts, which follow each other in ``likely``.
+
+    All texts are read side by side, a word of each at a time, the longest to its end.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    first, steps = (np.cumsum(lengths) - lengths)[order], int(lengths.max(initial=0))
+    left = np.searchsorted(-lengths[order], -np.arange(steps))  # how many texts go on
+    forward, backward = likely.copy(), np.ones_like(likely)
+    for t in range(1, steps):
+        now = first[: left[t]] + t
+        own = forward[now - 1] @ change * likely[now]
+        forward[now] = own / own.sum(1, keepdims=True)
+    for t in range(steps - 2, -1, -1):
+        now = first[: left[t + 1]] + t
+        own = (likely[now + 1] * backward[now + 1]) @ change.T
+        backward[now] = own / own.sum(1, keepdims=True)
+    both = forward * backward
+    return both / both.sum(1, keepdims=True)
+
+
 @dataclass
 class Model:
     labels: list[str]
@@ -122,13 +141,7 @@ class Model:
         likely = self.known[rows]
         real = likely.any(1)
         likely, text, begin, end = likely[real], text[real], begin[real], (begin + length)[real]
-        place = np.arange(len(text)) - np.searchsorted(text, np.arange(len(texts)))[text]
-        first = place % CHAIN == 0
-        chain = np.cumsum(first) - 1
-        chains = np.ones((first.sum(), CHAIN, len(self.labels)), np.float32)
-        inside = np.zeros(chains.shape[:2], bool)
-        chains[chain, place % CHAIN], inside[chain, place % CHAIN] = likely, True
-        found = _marginals(chains, np.exp(self.change).astype(np.float32), inside)[0][chain, place % CHAIN] if len(text) else likely
+        found = _along_texts(likely, np.bincount(text, minlength=len(texts)), np.exp(self.change).astype(np.float32))
         return text, begin, end, found
 
     def shares(self, texts: list[str | None]) -> np.ndarray:

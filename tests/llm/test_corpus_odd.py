@@ -66,6 +66,16 @@ def test_marginals_match_all_label_sequences():
     np.testing.assert_allclose(language._changes(*messages, change, real), pairs / total)
 
 
+def test_long_texts_are_one_chain():
+    random = np.random.default_rng(5)
+    lengths, change = np.array([3, 0, 200, 1, 7]), random.random((4, 4)) + 0.1
+    likely = random.random((lengths.sum(), 4)) + 0.1
+    found, start = language._along_texts(likely, lengths, change), 0
+    for n in lengths[lengths > 0]:
+        own = slice(start, start := start + n)
+        np.testing.assert_allclose(found[own], language._marginals(likely[None, own], change, np.ones((1, n), bool))[0][0])
+
+
 def test_kernel_matches_a_sum_over_subsequences():
     """Two passages' kernel value is the sum over all pairs of equal subsequences of their weights."""
     passages = np.zeros((2, toxicity.LONGEST), np.uint32)
