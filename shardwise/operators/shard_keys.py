@@ -58,8 +58,7 @@ def compare(df: DataFrame, shards: int, staged: str) -> DataFrame:
     counts = values.unionByName(absent)
     ranked = running_totals(counts, [F.col("field"), *(F.col(k).asc_nulls_first() for k in KEY)], {"upto": F.col("docs")})
     # Every field counts each document once, so the totals before it are a multiple of their number.
-    below = F.expr(f"(upto - docs) % {max(total, 1)}")
-    shard = F.floor(below * shards / max(total, 1)).cast("int") if total * shards < 2**53 else F.expr(f"cast(cast((upto - docs) % {total} as decimal(38,0)) * {shards} div {total} as int)")
+    shard = F.expr(f"cast((upto - docs) % {max(total, 1)} * {shards} div {max(total, 1)} as int)")
     placed = ranked.select("field", "docs", shard.alias("shard"))
-    per_shard = [F.sum(F.when(F.col("shard") == s, F.col("docs")).otherwise(0)) for s in range(shards)]
+    per_shard = [F.sum(F.when(F.col("shard") == s, F.col("docs")).otherwise(0)).cast("bigint") for s in range(shards)]
     return placed.groupBy("field").agg(F.count("*").alias("distinct_keys"), F.max("docs").alias("largest_key_docs"), F.array(*per_shard).alias("docs"))

@@ -145,6 +145,32 @@ def validate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def title_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per title: its documents, writers, publishers and range of prices.
+
+    Documents call the same thing title or name, and writer or author. Titles are equal but for case
+    and surrounding spaces. Documents without one are written to ``set_aside``.
+    """
+    work = run_dir(spark, "books_title_catalogue")
+    parsed = D.with_parsed(read_collection(spark, data_dir, "books")).filter("v is not null")
+    text = {f: J.string_field(F.col("v"), f) for f in ("title", "name", "writer", "author", "publisher")}
+    key = F.lower(F.trim(F.coalesce(text["title"], text["name"])))
+    fields = [text[f].alias(f) for f in ("writer", "author", "publisher")]
+    parsed.select("_id", "doc", key.alias("title_key"), *fields, J.number_field(F.col("v"), "price").alias("price")).write.parquet(f"{work}/fields")
+    docs = spark.read.parquet(f"{work}/fields")
+    titled = F.coalesce(F.col("title_key") != "", F.lit(False))
+    docs.filter(~titled).select("_id", "doc").write.parquet(f"{work}/set_aside")
+    entries = docs.filter(titled).groupBy("title_key").agg(
+        F.count("*").alias("documents"),
+        F.array_sort(F.array_union(F.collect_set("writer"), F.collect_set("author"))).alias("writers"),
+        F.array_sort(F.collect_set("publisher")).alias("publishers"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+    )
+    entries.write.parquet(f"{work}/catalogue")
+    return spark.read.parquet(f"{work}/catalogue")
+
+
 # Reference SQL (DuckDB) over the same tables, registered as views under their names.
 _VALID = "json_valid(doc) AND json_type(doc) = 'OBJECT'"
 _STR = "(json_type(doc, '$.{f}') = 'VARCHAR' AND json_extract_string(doc, '$.{f}') {op})"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shardwise import fs
 from shardwise.functions import json_doc as J
+from shardwise.operators import shard_keys
 from shardwise.operators import sharding as S
 from shardwise.operators.ordered import running_totals
 from shardwise.sources.tables import read_collection, read_table, table_path
@@ -104,7 +105,7 @@ def shard_status(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in chunks:
         counts[c.shard] = counts.get(c.shard, 0) + 1
     shards = spark.createDataFrame(sorted(counts.items()), "shard STRING, chunks INT")
-    return shards.join(F.broadcast(per_shard), "shard", "left").select(
+    return shards.join(per_shard, "shard", "left").select(
         "shard", "chunks", F.coalesce("docs", F.lit(0)).cast("long").alias("docs"), "min_empno", "max_empno"
     )
 
@@ -117,7 +118,7 @@ def chunk_sizes_jumbo(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("docs"), F.sum(F.octet_length("doc")).cast("long").alias("data_bytes")
     )
     meta = spark.createDataFrame([(c.chunk_id, c.shard) for c in chunks], "chunk_id INT, shard STRING")
-    return meta.join(F.broadcast(per_chunk), "chunk_id", "left").select(
+    return meta.join(per_chunk, "chunk_id", "left").select(
         "chunk_id",
         "shard",
         F.coalesce("docs", F.lit(0)).cast("long").alias("docs"),
@@ -192,6 +193,14 @@ def _lt(k, bound) -> "F.Column":
     return k < F.struct(F.lit(bound.cls).alias("cls"), F.lit(bound.num).alias("num"), F.lit(bound.txt).alias("txt"))
 
 
+def shard_key_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the collection as a candidate shard key: its distinct keys, the documents of its
+    most frequent one, and how many each of three shards would hold."""
+    found = shard_keys.compare(_things(spark, data_dir), len(REBALANCE_SHARDS), run_dir(spark, "things_shard_key_compare"))
+    docs = [F.col("docs")[i].alias(f"{name.replace('-', '_')}_docs") for i, name in enumerate(REBALANCE_SHARDS)]
+    return found.select("field", "distinct_keys", "largest_key_docs", *docs)
+
+
 def chunk_auto_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split chunks holding more than ceil(N/30) documents at their median key, repeatedly.
 
