@@ -66,6 +66,24 @@ def diff(primary: DataFrame, copy: DataFrame) -> DataFrame:
     return settled.unionByName(deep)
 
 
+def drift(primary: DataFrame, copy: DataFrame, folder: str) -> DataFrame:
+    """What ``diff`` finds, without the documents that are equal.
+
+    Digests of the texts are compared first, so only ids and digests of all documents are shuffled.
+    The ids that differ go to ``folder``, a new one; if they are few, as in a healthy copy, Spark
+    sends them to the documents instead of moving these.
+    """
+
+    def digests(side: DataFrame, name: str) -> DataFrame:
+        return side.select("_id", F.unhex(F.sha2(F.coalesce("doc", F.lit("")), 256)).alias(name))
+
+    both = digests(primary, "p_digest").join(digests(copy, "c_digest"), "_id", "full_outer")
+    both.filter(~F.col("p_digest").eqNullSafe(F.col("c_digest"))).select("_id").distinct().write.parquet(folder)
+    ids = primary.sparkSession.read.parquet(folder)
+    found = diff(*(side.join(ids, "_id", "left_semi") for side in (primary, copy)))
+    return found.filter(F.col("status") != "equal")
+
+
 def merge_actions(d: DataFrame) -> DataFrame:
     """Map comparison statuses to the upsert/delete action that reconciles the copy."""
     return d.withColumn(

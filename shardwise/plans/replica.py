@@ -21,7 +21,7 @@ def _pair(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def compare_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every _id missing from, extra in, or changed in the copy."""
     primary, copy = _pair(spark, data_dir)
-    return R.diff(primary, copy).filter(F.col("status") != "equal").select("_id", "status")
+    return R.drift(primary, copy, f"{run_dir(spark, 'things_compare_replica')}/differing").select("_id", "status")
 
 
 def spot_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def merge_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     R.merged_copy(actions).write.parquet(f"{work}/things_replica")
     counts = actions.groupBy("action").agg(F.count(F.lit(1)).alias("docs"))
     every = spark.createDataFrame([(a,) for a in ACTIONS], "action STRING")
-    return every.join(F.broadcast(counts), "action", "left").select(
+    return every.join(counts, "action", "left").select(
         "action", F.coalesce("docs", F.lit(0)).cast("long").alias("docs")
     )
 
@@ -58,7 +58,7 @@ def drift_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, extra and changed documents per shard of the primary's chunk map."""
     chunks = S.load_chunks(read_table(spark, data_dir, "chunks"), NS)
     primary, copy = _pair(spark, data_dir)
-    d = R.diff(primary, copy).filter(F.col("status") != "equal")
+    d = R.drift(primary, copy, f"{run_dir(spark, 'replica_drift_by_shard')}/differing")
     keyed = d.withColumn(
         "key",
         F.when(F.col("status") == "extra", S.key_of(F.col("c_doc"))).otherwise(S.key_of(F.col("p_doc"))),
@@ -70,7 +70,7 @@ def drift_by_shard(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("status") == "changed").alias("changed"),
     )
     shards = spark.createDataFrame([(s,) for s in S.shard_names(chunks)], "shard STRING")
-    return shards.join(F.broadcast(per_shard), "shard", "left").select(
+    return shards.join(per_shard, "shard", "left").select(
         "shard", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("missing", "extra", "changed")]
     )
 
