@@ -153,7 +153,6 @@ def write(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int, length
             for part in slices(batch, "text", _SLICE):
                 writer = writer or _Writer(path, length, encoder.type, batch.schema.field("doc_id").type)
                 writer.add(*encoder.encode(part.column("text").to_pylist()), part.column("doc_id"))
-        encoder.forget()
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": TaskContext.get().partitionId(), "path": path, "documents": writer.documents, "tokens": writer.count}])
