@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns what it keeps. Stages are written to the
 shared folder and read again, so none repeats the work of those before it. The last one returns
 the token ids of each document that is left.
+
+Texts that are null, empty or without letters have no language and go first. Of repeated rows one
+stays. A row without a doc_id goes if an equal text has one. Further columns, whatever their names,
+stay until the last stage. An empty table gives an empty result; an empty benchmark drops nothing.
 """
 
 from __future__ import annotations
