@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardwise.functions.json_doc import once
 from shardwise.workspace import freeze
 
 ASSIGN = r"((?i)password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -19,6 +20,16 @@ PATTERNS = [("assign", ASSIGN, 2, 6), ("access", r"AKIA[A-Z0-9]+", 0, 20), ("hex
 EXAMPLE_OWNERS = 2
 
 
+def _running_totals(sizes: Column) -> Column:
+    """The sums of the array up to each entry.
+
+    Every step adds the sum that ends a power of two before, so n entries take log n passes over the
+    array; appending them one by one would copy the array for each.
+    """
+    steps = F.filter(F.array(*(F.lit(1 << k) for k in range(31))), lambda step: step < F.size(sizes))
+    return F.aggregate(steps, sizes, lambda sums, step: F.transform(sums, lambda x, i: x + F.when(i >= step, F.get(sums, i - step)).otherwise(0)))
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Array of ``start, end, kind, value`` of the matches, positions in code points.
 
@@ -27,18 +38,15 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else whole
-    between = F.split(text, pattern, -1)
-    items = F.arrays_zip(between.alias("gap"), whole.alias("whole"), value.alias("value"))
-    nothing = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
+    sizes = F.zip_with(F.split(text, pattern, -1), whole, lambda gap, match: F.struct((F.char_length(gap) + F.char_length(match)).alias("step"), F.char_length(match).alias("length")))
+    items = F.slice(F.arrays_zip(sizes.alias("size"), value.alias("value")), 1, F.size(whole))
 
-    def add(state: Column, item: Column) -> Column:
-        start = state["at"] + F.char_length(item["gap"])
-        end = start + F.char_length(item["whole"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), item["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def place(found: Column) -> Column:
+        ends = _running_totals(F.transform(found, lambda m: F.coalesce(m["size"]["step"], F.lit(0))))
+        return F.zip_with(found, ends, lambda m, end: F.struct((end - m["size"]["length"]).alias("start"), end.alias("end"), F.lit(kind).alias("kind"), m["value"].alias("value")))
 
-    walked = F.aggregate(F.slice(items, 1, F.size(whole)), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), F.filter(walked, lambda s: F.char_length(s["value"]) >= least)).otherwise(nothing)
+    nothing = F.array().cast("array<struct<start:int,end:int,kind:string,value:string>>")
+    return F.when(text.rlike(pattern), F.filter(once(items, place), lambda s: F.char_length(s["value"]) >= least)).otherwise(nothing)
 
 
 def find_secrets(docs: DataFrame, text: str = "text", spans: str = "secrets") -> DataFrame:
