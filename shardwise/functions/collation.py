@@ -20,3 +20,9 @@ def equals_as_source(col: Column, value: str) -> Column:
 def like_as_source(col: Column, pattern: str) -> Column:
     """SQL LIKE with letters compared without regard to case."""
     return col.ilike(pattern)
+
+
+def comparable(col: Column) -> Column:
+    """The text in the form that the source's collation compares, for grouping and joining; null if
+    nothing is left of it."""
+    return F.nullif(F.lower(F.rtrim(col)), F.lit(""))

@@ -14,7 +14,8 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardwise.operators import loading
+from shardwise.functions.collation import comparable
+from shardwise.operators import components, loading
 from shardwise.operators.relational import MAX_CHARS, PAYLOAD
 from shardwise.plans._common import replace_table
 from shardwise.sources.tables import read_projects, read_table, table_path
@@ -113,6 +114,17 @@ def remove_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return remaining
 
 
+def same_project(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A common key for the rows that mean the same project: ``project_id``, the smallest of their ids.
+
+    Rows with equal names or equal websites belong together, and so do rows that a chain of such
+    pairs connects. Case and trailing spaces don't count; null and blank values equal nothing.
+    """
+    rows = read_projects(spark, table_path(data_dir, "projects"))
+    values = {c: comparable(F.col(c)) for c in ("name", "website")}
+    return components.same_record(rows, "id", values, run_dir(spark, "projects_same_project")).withColumnRenamed("record", "project_id")
+
+
 def range_cuts(low: int, high: int, parts: int) -> list[int]:
     """Where the second and every later of ``parts`` equally wide ranges of [low, high] starts."""
     width = high - low + 1
