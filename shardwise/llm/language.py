@@ -22,9 +22,11 @@ from shardwise.llm.characters import LENGTH, matrix, subsequences
 SAMPLE_DOCS, EXCERPT = 1500, 24
 #: Characters of the parts of longer words, as in scripts without blanks, and what neighbours share.
 PART, OVERLAP = LENGTH - 2, 3
+#: Words of long texts that are read one after the other; messages between such stretches are exact.
+STRETCH = 256
 UNKNOWN = "und"
 _BITS = 16
-_REMEMBERED = 500_000
+_REMEMBERED = 300_000
 
 
 def _features(words: list[str]) -> np.ndarray:
@@ -70,25 +72,68 @@ def _changes(forward: np.ndarray, after: np.ndarray, change: np.ndarray, real: n
     return expected
 
 
+def _scaled(rows: np.ndarray) -> np.ndarray:
+    """``rows`` with a sum of 1 each; for short rows a product is the fastest way to add them up."""
+    return rows / (rows @ np.ones((rows.shape[1], 1), rows.dtype))
+
+
 def _along_texts(likely: np.ndarray, lengths: np.ndarray, change: np.ndarray) -> np.ndarray:
     """Probabilities of the labels for the words of whole texts, which follow each other in ``likely``.
 
-    All texts are read side by side, a word of each at a time, the longest to its end.
+    All texts are read side by side, a word of each at a time, and long ones as several stretches.
+    What a stretch makes of any message that enters it is a matrix; with these, messages pass from
+    stretch to stretch first, so the result is that of reading each text from end to end.
     """
-    order = np.argsort(-lengths, kind="stable")
-    first, steps = (np.cumsum(lengths) - lengths)[order], int(lengths.max(initial=0))
-    left = np.searchsorted(-lengths[order], -np.arange(steps))  # how many texts go on
+    stretches = -(-lengths // STRETCH)
+    text = rows_of(stretches)
+    place = STRETCH * gather(np.zeros_like(stretches), stretches)
+    first, sizes = (np.cumsum(lengths) - lengths)[text] + place, np.minimum(lengths[text] - place, STRETCH)
+    opens = place == 0
+    order = np.argsort(-sizes, kind="stable")
+    steps = np.arange(sizes.max(initial=0))
+    active = [order[:n] for n in np.searchsorted(-sizes[order], -steps)]  # the stretches that go on
+    before, after = _between_stretches(likely, change, first, opens, active, stretches)
+
     forward, backward = likely.copy(), np.ones_like(likely)
-    for t in range(1, steps):
-        now = first[: left[t]] + t
-        own = forward[now - 1] @ change * likely[now]
-        forward[now] = own / own.sum(1, keepdims=True)
-    for t in range(steps - 2, -1, -1):
-        now = first[: left[t + 1]] + t
+    for t, some in enumerate(active):
+        now = first[some] + t
+        own = (forward[now - 1] if t else before[some]) @ change * likely[now]
+        if t == 0:
+            own[opens[some]] = likely[now[opens[some]]]
+        forward[now] = _scaled(own)
+    backward[first + sizes - 1] = after
+    for t in steps[-2::-1]:
+        now = first[active[t + 1]] + t
         own = (likely[now + 1] * backward[now + 1]) @ change.T
-        backward[now] = own / own.sum(1, keepdims=True)
-    both = forward * backward
-    return both / both.sum(1, keepdims=True)
+        backward[now] = _scaled(own)
+    return _scaled(forward * backward)
+
+
+def _between_stretches(likely: np.ndarray, change: np.ndarray, first: np.ndarray, opens: np.ndarray, active: list[np.ndarray], stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each stretch the message from the word before it, and the one its last word gets from behind."""
+    labels = len(change)
+    before, after = np.ones((2, len(first), labels), likely.dtype)
+    if stretches.max(initial=0) < 2:
+        return before, after
+    joined = stretches[rows_of(stretches)] > 1
+    passed = np.tile(np.eye(labels, dtype=likely.dtype), (len(first), 1, 1))
+    for t, some in enumerate(active):
+        some = some[joined[some]]
+        own = (passed[some].reshape(-1, labels) @ change).reshape(-1, labels, labels)
+        if t == 0:
+            own[opens[some]] = 1  # nothing comes before a text
+        own *= likely[first[some] + t][:, None]
+        passed[some] = _scaled(own.reshape(len(some), -1)).reshape(own.shape)
+    begin = np.cumsum(stretches) - stretches
+    for number in range(1, stretches.max()):
+        at = begin[stretches > number] + number
+        own = np.einsum("ij,ijk->ik", before[at - 1], passed[at - 1])
+        before[at] = _scaled(own)
+    for number in range(stretches.max() - 1, 0, -1):
+        at = begin[stretches > number] + number
+        own = np.einsum("ijk,ik->ij", passed[at], after[at])
+        after[at - 1] = _scaled(own)
+    return before, after
 
 
 @dataclass
@@ -139,7 +184,7 @@ class Model:
         if len(text):
             begin = begin - begin[np.searchsorted(text, text)]
         likely = self.known[rows]
-        real = likely.any(1)
+        real = likely[:, 0] > 0  # no label is ruled out for a word with letters
         likely, text, begin, end = likely[real], text[real], begin[real], (begin + length)[real]
         found = _along_texts(likely, np.bincount(text, minlength=len(texts)), np.exp(self.change).astype(np.float32))
         return text, begin, end, found
@@ -246,7 +291,7 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
         )
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields), "lang_pred string, score double, spans array<struct<start:int,end:int,lang:string>>"])
-    return map_slices(docs, work, schema, text, 4 << 20, end=lambda: shared.value.forget())
+    return map_slices(docs, work, schema, text, 1 << 20, end=lambda: shared.value.forget())
 
 
 def with_known_language(docs: DataFrame, model: Model | None = None) -> DataFrame:

@@ -68,7 +68,7 @@ def test_marginals_match_all_label_sequences():
 
 def test_long_texts_are_one_chain():
     random = np.random.default_rng(5)
-    lengths, change = np.array([3, 0, 200, 1, 7]), random.random((4, 4)) + 0.1
+    lengths, change = np.array([3, 0, 3 * language.STRETCH + 50, 1, language.STRETCH, language.STRETCH + 1]), random.random((4, 4)) + 0.1
     likely = random.random((lengths.sum(), 4)) + 0.1
     found, start = language._along_texts(likely, lengths, change), 0
     for n in lengths[lengths > 0]:
