@@ -13,6 +13,8 @@ the last version before it, not to the starting collection.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,7 +62,10 @@ def apply_stream(
                 base, held_upto = table.read_version(b), upto
                 break
         pending = log.drop("batch") if held_upto is None else log.filter(F.col("req_id") > F.lit(held_upto)).drop("batch")
-        result = W.apply_log(spark, base, W.valid_requests(pending), f"{out_dir}/work/batch-{batch_id}")
+        # A folder of its own for each attempt: a batch that was cut off starts anew.
+        work = f"{out_dir}/work/batch-{batch_id}-{uuid.uuid4().hex[:12]}"
+        W.valid_requests(pending).write.parquet(f"{work}/requests")
+        result = W.apply_log(spark, base, spark.read.parquet(f"{work}/requests"), f"{work}/apply")
         table.commit(batch_id, result)
 
     stream = stream_collection(spark, source, schema, files_per_batch)

@@ -130,3 +130,14 @@ def test_versioned_commits_are_idempotent(spark, scratch):
     assert table.read().count() == 5
     assert table.committed_batches() == [0, 1]
     assert table.committed(1) and not table.committed(2)
+
+
+def test_write_stream_starts_a_cut_off_batch_anew(spark, scratch):
+    # Made-up requests, and what an attempt at the first batch left behind when it was stopped.
+    schema = "req_id bigint, op string, doc_id bigint, filter string, body string, just_one boolean"
+    requests = [(10, "insert", 2, None, '{"empno":2}', None), (11, "remove", None, '{"empno":1}', None, True)]
+    spark.createDataFrame(requests, schema).write.parquet(f"{scratch}/src")
+    spark.range(1).write.parquet(f"{scratch}/out/work/batch-0/keys")
+    start = spark.createDataFrame([(1, 1, '{"empno":1}')], "_id bigint, _seq bigint, doc string")
+    final = apply_stream(spark, f"{scratch}/src", spark.read.parquet(f"{scratch}/src").schema, start, f"{scratch}/out", f"{scratch}/ckpt")
+    assert [tuple(r) for r in final.collect()] == [(2, 10, '{"empno":2}')]
